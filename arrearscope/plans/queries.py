@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from arrearscope.operators import accounts as acc
 from arrearscope.operators import activity as act
+from arrearscope.operators import analytics, audits, presentation
 from arrearscope.operators.crosstab import disposition_zone_counts as _disposition_zone_counts
 from arrearscope.plans import reports
 from arrearscope.plans.coverage import CoverageInputs
-from arrearscope.sources import ingest
+from arrearscope.plans.pack import report_pack
+from arrearscope.sources.schemas import INPUT_TABLES
 
 
 def _run(spark: SparkSession, base_dir: str, as_of=None) -> CoverageInputs:
@@ -183,3 +185,154 @@ def report_low_visit(spark: SparkSession, base_dir: str, as_of=None) -> DataFram
 def report_disposition(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """Bucket-0 latest outcomes as shares of each zone."""
     return reports.report_disposition(_run(spark, base_dir, as_of).pool)
+
+
+# Audits -----------------------------------------------------------------------
+
+def duplicate_allocation_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts listed more than once in the allocation sheet."""
+    return audits.duplicate_allocation_audit(_run(spark, base_dir).exports.officer_allocation)
+
+
+def orphan_contact_audit(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Contacts logged against accounts missing from the run date's snapshot."""
+    run = _run(spark, base_dir, as_of)
+    return audits.orphan_contact_audit(run.exports.contact_log, run.snapshot)
+
+
+def unknown_officer_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Allocated officer ids absent from the headcount file."""
+    run = _run(spark, base_dir)
+    return audits.unknown_officer_audit(run.first_allocation, run.exports.staff_roster)
+
+
+def input_null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows, nulls and distinct values of every column of the six exports."""
+    exports = _run(spark, base_dir).exports
+    return audits.input_null_profile({name: exports.table(name) for name in INPUT_TABLES})
+
+
+def duplicate_contact_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Contacts logged twice or more under different row numbers."""
+    return audits.duplicate_contact_audit(_run(spark, base_dir).exports.contact_log)
+
+
+def excess_daily_calls(spark: SparkSession, base_dir: str, max_calls: int = 3) -> DataFrame:
+    """Accounts called more than `max_calls` times in one day."""
+    return audits.excess_daily_calls(_run(spark, base_dir).exports.contact_log, max_calls)
+
+
+def off_hours_contacts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Contacts outside 08:00-19:00, per day and channel."""
+    return audits.off_hours_contacts(_run(spark, base_dir).exports.contact_log)
+
+
+def status_override_audit(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Per zone, unpaid accounts the delinquency file turned to paid."""
+    run = _run(spark, base_dir, as_of)
+    return audits.status_override_audit(run.snapshot, acc.final_status(run.snapshot, run.delinquency))
+
+
+def snapshot_change_audit(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Accounts new, dropped or changed between the last two daily snapshots."""
+    run = _run(spark, base_dir, as_of)
+    return audits.snapshot_change_audit(run.exports.loan_accounts, run.yesterday, run.as_of)
+
+
+def top_contacted_accounts(spark: SparkSession, base_dir: str, n: int = 100) -> DataFrame:
+    """The accounts with the most logged contacts."""
+    return audits.top_contacted_accounts(_run(spark, base_dir).exports.contact_log, n)
+
+
+# Operational views --------------------------------------------------------------
+
+def coverage_by_manager(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Pool coverage per reporting manager."""
+    return analytics.coverage_by(_run(spark, base_dir, as_of).pool, "manager_name")
+
+
+def coverage_by_cluster(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Pool coverage per allocation cluster."""
+    return analytics.coverage_by(_run(spark, base_dir, as_of).pool, "cluster")
+
+
+def coverage_by_lender(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Pool coverage per lender."""
+    return analytics.coverage_by(_run(spark, base_dir, as_of).pool, "nbfc")
+
+
+def coverage_by_risk_segment(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Pool coverage per risk band."""
+    return analytics.coverage_by(_run(spark, base_dir, as_of).pool, "risk_segment_1")
+
+
+def ptp_status_summary(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Accounts per zone and promise standing."""
+    return analytics.ptp_status_summary(_run(spark, base_dir, as_of).account_table)
+
+
+def daily_contact_trend(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Contacts per day, zone and channel over the whole log."""
+    run = _run(spark, base_dir, as_of)
+    return analytics.daily_contact_trend(run.exports.contact_log, run.snapshot)
+
+
+def officer_daily_contacts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily calls and visits on each officer's allocated accounts."""
+    run = _run(spark, base_dir)
+    return analytics.officer_daily_contacts(run.exports.contact_log, run.first_allocation)
+
+
+def dialer_connect_rate_by_zone(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Dialer attempts, connections and rates per zone."""
+    return analytics.dialer_connect_rate_by_zone(_run(spark, base_dir, as_of).pool)
+
+
+def days_since_last_contact(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Latest contact day of each pool account and the days since."""
+    run = _run(spark, base_dir, as_of)
+    return analytics.days_since_last_contact(run.pool, act.latest_contact(run.activity), run.as_of)
+
+
+def uncontacted_accounts_by_officer(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Per officer, pool accounts never called or visited."""
+    return analytics.uncontacted_accounts_by_officer(_run(spark, base_dir, as_of).pool)
+
+
+def risk_segment_payment_rate(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Paid share per predicted risk band."""
+    run = _run(spark, base_dir, as_of)
+    return analytics.risk_segment_payment_rate(
+        acc.account_risk_segment(run.snapshot, run.first_risk), acc.final_status(run.snapshot, run.delinquency))
+
+
+def approx_distinct_contacted_by_zone(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Approximate distinct accounts called and contacted, per zone."""
+    run = _run(spark, base_dir, as_of)
+    return analytics.approx_distinct_contacted_by_zone(run.exports.contact_log, run.snapshot)
+
+
+def approx_intensity_quantiles_by_zone(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Approximate quantiles of contact attempts per pool account, by zone."""
+    return analytics.approx_intensity_quantiles_by_zone(_run(spark, base_dir, as_of).pool)
+
+
+# Presentation -------------------------------------------------------------------
+
+def heat_scale_minmax(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Min-max colour scores of the zone report, for the mail."""
+    return presentation.heat_scale_minmax(report_zone(spark, base_dir, as_of))
+
+
+def heat_scale_median(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Median-centred colour scores of the zone-and-bucket report."""
+    return presentation.heat_scale_median(report_zone_bucket(spark, base_dir, as_of))
+
+
+def report_column_widths(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Display width of every column of the published report pack."""
+    out = None
+    for name, report in report_pack(_run(spark, base_dir, as_of)).items():
+        widths = presentation.column_widths(report, name, pad=1)
+        out = widths if out is None else out.unionByName(widths)
+    return out

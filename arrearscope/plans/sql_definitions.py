@@ -297,6 +297,173 @@ SELECT disposition, {', '.join(f'round_even({c} * 100, 0) / 100 AS {c}' for c in
        CAST(row_number() OVER (ORDER BY last, disposition) AS INTEGER) AS row_order
 FROM rows"""
 
+CHANNEL_CONTACTED_ACCOUNTS = """
+SELECT DISTINCT application_id AS application_no, feedback_type AS channel
+FROM contact_log WHERE feedback_type IN ('Call', 'Visit')"""
+
+_AT = f"({ACCOUNT_TABLE})"
+
+LATEST_DISPOSITION = f"SELECT application_no, disposition FROM {_AT}"
+
+ACCOUNT_ACTIVITY_METRICS = f"""
+SELECT application_no, call_intensity, visit_intensity, total_intensity, call_coverage, visit_coverage,
+       total_coverage, dialer_contact, dialer_intensity, dialer_coverage, total_ftd_calls,
+       click_to_ftd_calls, ftd_visits FROM {_AT}"""
+
+ACCOUNT_ALLOCATION_CLASS = f"""
+WITH a AS ({FIRST_ALLOCATION}), st AS ({FIRST_STAFF})
+SELECT t.application_no, t.officer_name, t.officer_mobile, t.officer_emp_id, t.cluster, st.designation,
+       t.manager_name, t.allocation_logic, t.allocation_status, t.field_allocation
+FROM {_AT} t LEFT JOIN a ON a.application_no = t.application_no
+LEFT JOIN st ON st.employee_id = a.officer_emp_id"""
+
+ACCOUNT_RISK_SEGMENT = f"""
+WITH r AS ({FIRST_RISK})
+SELECT s.application_no, r.prediction,
+       CASE WHEN contains(r.prediction, 'L') THEN 'Low' WHEN contains(r.prediction, 'M') THEN 'Medium'
+            WHEN contains(r.prediction, 'H') THEN 'High' ELSE 'No Segment Found' END AS risk_segment_1,
+       nullif(regexp_extract(r.prediction, '[LHM][0-9]'), '') AS risk_segment_2
+FROM ({SNAPSHOT}) s LEFT JOIN r ON r.application_no = s.application_no"""
+
+ACCOUNT_PTP_STATUS = f"""
+WITH l AS ({LATEST_CONTACT_PER_ACCOUNT}),
+b AS (SELECT s.application_no, l.ptp_raw, {ptp_parse_sql('l.ptp_raw')} AS ptp_date,
+             CASE WHEN s.paid_emi_count = 0 THEN 'Unpaid' ELSE 'Paid' END AS snapshot_status
+      FROM ({SNAPSHOT}) s LEFT JOIN l ON l.application_no = s.application_no)
+SELECT application_no, ptp_raw, ptp_date, snapshot_status,
+       CASE WHEN snapshot_status = 'Paid' OR ptp_date IS NULL OR ptp_date = TIMESTAMP '1970-01-01 00:00:00'
+              THEN 'NA'
+            WHEN CAST(ptp_date AS DATE) > {AS_OF} THEN 'Future PTP'
+            WHEN CAST(ptp_date AS DATE) = {AS_OF} THEN 'Today’s PTP'
+            ELSE 'Broken PTP' END AS ptp_type
+FROM b"""
+
+ACCOUNT_FINAL_STATUS = f"""
+SELECT s.application_no, CASE WHEN s.paid_emi_count = 0 THEN 'Unpaid' ELSE 'Paid' END AS snapshot_status,
+       CASE WHEN z.application_no IS NOT NULL THEN 'Paid'
+            WHEN s.paid_emi_count = 0 THEN 'Unpaid' ELSE 'Paid' END AS status
+FROM ({SNAPSHOT}) s LEFT JOIN ({ZERO_EMI}) z ON z.application_no = s.application_no"""
+
+PREVIOUS_DAY_CONTACTS = f"""
+SELECT * FROM ({ACTIVITY}) WHERE CAST(activity_ts AS DATE) = {YESTERDAY} AND feedback_type IN ('Call', 'Visit')"""
+
+DUPLICATE_ALLOCATION_AUDIT = """
+SELECT application_no, count(*) AS rows, count(DISTINCT officer_emp_id) AS officers,
+       (array_agg(officer_emp_id ORDER BY row_no))[1] AS first_officer_emp_id,
+       (array_agg(officer_emp_id ORDER BY row_no DESC))[1] AS last_officer_emp_id
+FROM officer_allocation GROUP BY application_no HAVING count(*) >= 2"""
+
+ORPHAN_CONTACT_AUDIT = f"""
+SELECT application_id, count(*) AS rows, min(call_date) AS first_call_date, max(call_date) AS last_call_date
+FROM contact_log WHERE application_id NOT IN (SELECT application_no FROM ({SNAPSHOT}))
+GROUP BY application_id"""
+
+UNKNOWN_OFFICER_AUDIT = f"""
+SELECT officer_emp_id, count(*) AS accounts FROM ({FIRST_ALLOCATION})
+WHERE officer_emp_id IS NOT NULL AND officer_emp_id NOT IN (SELECT employee_id FROM staff_roster)
+GROUP BY officer_emp_id"""
+
+DUPLICATE_CONTACT_AUDIT = """
+SELECT min(row_no) AS first_row_no, application_id, call_date, call_time, count(*) AS copies
+FROM contact_log
+GROUP BY application_id, name, call_date, call_time, feedback_type, disposition, ptp_date, talk_seconds, remarks
+HAVING count(*) >= 2"""
+
+EXCESS_DAILY_CALLS = """
+SELECT application_id, call_date, count(*) AS calls FROM contact_log
+WHERE feedback_type = 'Call' AND call_date IS NOT NULL GROUP BY ALL HAVING count(*) > 3"""
+
+OFF_HOURS_CONTACTS = r"""
+WITH t AS (
+  SELECT call_date, feedback_type,
+         CAST(split_part(call_time, ':', 1) AS BIGINT) * 3600 + CAST(split_part(call_time, ':', 2) AS BIGINT) * 60
+         + CAST(split_part(call_time, ':', 3) AS BIGINT) AS secs
+  FROM contact_log
+  WHERE call_date IS NOT NULL AND regexp_full_match(call_time, '([01]?[0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]'))
+SELECT call_date, feedback_type, count(*) FILTER (WHERE secs < 28800 OR secs >= 68400) AS off_hours,
+       count(*) AS timed_rows
+FROM t GROUP BY ALL"""
+
+STATUS_OVERRIDE_AUDIT = f"""
+SELECT s.zone, count(*) FILTER (WHERE f.snapshot_status = 'Unpaid') AS unpaid_in_snapshot,
+       count(*) FILTER (WHERE f.snapshot_status = 'Unpaid' AND f.status = 'Paid') AS overridden_to_paid
+FROM ({SNAPSHOT}) s JOIN ({ACCOUNT_FINAL_STATUS}) f ON f.application_no = s.application_no
+GROUP BY s.zone"""
+
+SNAPSHOT_CHANGE_AUDIT = """
+WITH o AS (SELECT DISTINCT application_no, paid_emi_in_current_month AS p, dpd_bucket AS b
+           FROM loan_accounts WHERE snapshot_date = DATE '2025-11-27'),
+n AS (SELECT DISTINCT application_no, paid_emi_in_current_month AS p, dpd_bucket AS b
+      FROM loan_accounts WHERE snapshot_date = DATE '2025-11-28')
+SELECT coalesce(o.application_no, n.application_no) AS application_no,
+       CASE WHEN o.application_no IS NULL THEN 'new' WHEN n.application_no IS NULL THEN 'dropped'
+            ELSE 'changed' END AS change,
+       o.p AS old_paid_emi_count, n.p AS new_paid_emi_count, o.b AS old_bucket, n.b AS new_bucket
+FROM o FULL OUTER JOIN n ON o.application_no = n.application_no
+WHERE o.application_no IS NULL OR n.application_no IS NULL
+   OR o.p IS DISTINCT FROM n.p OR o.b IS DISTINCT FROM n.b"""
+
+TOP_CONTACTED_ACCOUNTS = """
+SELECT CAST(rank AS INTEGER) AS rank, application_id, contacts FROM (
+  SELECT application_id, count(*) AS contacts,
+         row_number() OVER (ORDER BY count(*) DESC, application_id) AS rank
+  FROM contact_log GROUP BY application_id) WHERE rank <= 100"""
+
+
+def _coverage_by(key: str) -> str:
+    return f"""
+SELECT {key}, count(*) AS accounts, CAST(sum(total_coverage) AS BIGINT) AS total_coverage,
+       {_pct('sum(total_coverage)', 'count(*)', 'round1')} AS total_coverage_pct,
+       {_r('avg(call_intensity)', 1)} AS call_intensity, {_r('avg(visit_intensity)', 1)} AS visit_intensity,
+       CAST(sum(dialer_contact) AS BIGINT) AS dialer_contact
+FROM ({UNPAID_FIELD_POOL}) GROUP BY {key}"""
+
+
+COVERAGE_BY_MANAGER = _coverage_by("manager_name")
+COVERAGE_BY_CLUSTER = _coverage_by("cluster")
+COVERAGE_BY_LENDER = _coverage_by("nbfc")
+COVERAGE_BY_RISK_SEGMENT = _coverage_by("risk_segment_1")
+
+PTP_STATUS_SUMMARY = f"SELECT zone, ptp_type, count(*) AS accounts FROM {_AT} GROUP BY ALL"
+
+DAILY_CONTACT_TREND = f"""
+SELECT c.call_date, s.zone, c.feedback_type, count(*) AS contacts, count(DISTINCT c.application_id) AS accounts,
+       count(*) FILTER (WHERE c.disposition = 'Connected') AS connected
+FROM contact_log c LEFT JOIN ({SNAPSHOT}) s ON s.application_no = c.application_id
+GROUP BY ALL"""
+
+OFFICER_DAILY_CONTACTS = f"""
+SELECT a.officer_emp_id, c.call_date, count(*) FILTER (WHERE c.feedback_type = 'Call') AS calls,
+       count(*) FILTER (WHERE c.feedback_type = 'Visit') AS visits,
+       count(DISTINCT c.application_id) AS accounts
+FROM contact_log c JOIN ({FIRST_ALLOCATION}) a ON a.application_no = c.application_id
+WHERE a.officer_emp_id IS NOT NULL GROUP BY ALL"""
+
+DIALER_CONNECT_RATE_BY_ZONE = f"""
+SELECT zone, count(*) AS accounts, CAST(sum(dialer_intensity) AS BIGINT) AS dialer_intensity,
+       CAST(sum(dialer_contact) AS BIGINT) AS dialer_contact,
+       CASE WHEN sum(dialer_intensity) = 0 THEN NULL
+            ELSE {_pct('sum(dialer_contact)', 'sum(dialer_intensity)', 'round1')} END AS connect_rate_pct,
+       {_pct('sum(dialer_coverage)', 'count(*)', 'round1')} AS dialer_coverage_pct
+FROM ({UNPAID_FIELD_POOL}) GROUP BY zone"""
+
+DAYS_SINCE_LAST_CONTACT = f"""
+SELECT p.application_no, p.officer_emp_id, p.zone, CAST(l.activity_ts AS DATE) AS last_contact_date,
+       CAST(datediff('day', CAST(l.activity_ts AS DATE), {AS_OF}) AS INTEGER) AS days_since_contact
+FROM ({UNPAID_FIELD_POOL}) p LEFT JOIN ({LATEST_CONTACT_PER_ACCOUNT}) l ON l.application_no = p.application_no"""
+
+UNCONTACTED_ACCOUNTS_BY_OFFICER = f"""
+SELECT officer_emp_id, min(officer_name) AS officer_name, count(*) AS pool_accounts,
+       count(*) FILTER (WHERE total_intensity = 0) AS uncontacted,
+       {_pct('count(*) FILTER (WHERE total_intensity = 0)', 'count(*)', 'round1')} AS uncontacted_pct
+FROM ({UNPAID_FIELD_POOL}) GROUP BY officer_emp_id"""
+
+RISK_SEGMENT_PAYMENT_RATE = f"""
+SELECT r.risk_segment_1, count(*) AS accounts, count(*) FILTER (WHERE f.status = 'Paid') AS paid_accounts,
+       {_pct("count(*) FILTER (WHERE f.status = 'Paid')", 'count(*)', 'round1')} AS paid_pct
+FROM ({ACCOUNT_RISK_SEGMENT}) r JOIN ({ACCOUNT_FINAL_STATUS}) f ON f.application_no = r.application_no
+GROUP BY r.risk_segment_1"""
+
 SQL_BY_QUERY = {
     "ingest_loan_snapshot": SNAPSHOT,
     "ingest_contact_log": ACTIVITY,
@@ -320,4 +487,32 @@ SQL_BY_QUERY = {
     "report_low_call": REPORT_LOW_CALL,
     "report_low_visit": REPORT_LOW_VISIT,
     "report_disposition": REPORT_DISPOSITION,
+    "channel_contacted_accounts": CHANNEL_CONTACTED_ACCOUNTS,
+    "latest_disposition": LATEST_DISPOSITION,
+    "account_activity_metrics": ACCOUNT_ACTIVITY_METRICS,
+    "account_allocation_class": ACCOUNT_ALLOCATION_CLASS,
+    "account_risk_segment": ACCOUNT_RISK_SEGMENT,
+    "account_ptp_status": ACCOUNT_PTP_STATUS,
+    "account_final_status": ACCOUNT_FINAL_STATUS,
+    "previous_day_contacts": PREVIOUS_DAY_CONTACTS,
+    "duplicate_allocation_audit": DUPLICATE_ALLOCATION_AUDIT,
+    "orphan_contact_audit": ORPHAN_CONTACT_AUDIT,
+    "unknown_officer_audit": UNKNOWN_OFFICER_AUDIT,
+    "duplicate_contact_audit": DUPLICATE_CONTACT_AUDIT,
+    "excess_daily_calls": EXCESS_DAILY_CALLS,
+    "off_hours_contacts": OFF_HOURS_CONTACTS,
+    "status_override_audit": STATUS_OVERRIDE_AUDIT,
+    "snapshot_change_audit": SNAPSHOT_CHANGE_AUDIT,
+    "top_contacted_accounts": TOP_CONTACTED_ACCOUNTS,
+    "coverage_by_manager": COVERAGE_BY_MANAGER,
+    "coverage_by_cluster": COVERAGE_BY_CLUSTER,
+    "coverage_by_lender": COVERAGE_BY_LENDER,
+    "coverage_by_risk_segment": COVERAGE_BY_RISK_SEGMENT,
+    "ptp_status_summary": PTP_STATUS_SUMMARY,
+    "daily_contact_trend": DAILY_CONTACT_TREND,
+    "officer_daily_contacts": OFFICER_DAILY_CONTACTS,
+    "dialer_connect_rate_by_zone": DIALER_CONNECT_RATE_BY_ZONE,
+    "days_since_last_contact": DAYS_SINCE_LAST_CONTACT,
+    "uncontacted_accounts_by_officer": UNCONTACTED_ACCOUNTS_BY_OFFICER,
+    "risk_segment_payment_rate": RISK_SEGMENT_PAYMENT_RATE,
 }
