@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from arrearscope.config import as_date
 from arrearscope.operators import accounts as acc
 from arrearscope.sources import ingest
+from arrearscope.session import checkpoint_root
 from arrearscope.sources.tables import Exports
 
 
@@ -64,6 +65,15 @@ class CoverageInputs:
         return acc.account_table(self.snapshot, self.activity, self.first_allocation, self.staff,
                                  self.first_risk, self.delinquency, self.as_of)
 
+    def materialize_account_table(self) -> DataFrame:
+        """Compute the account table once and cut its lineage with a reliable
+        checkpoint in the session's shared checkpoint folder; everything
+        derived from it afterwards reads the checkpoint."""
+        checkpoint_root(self.spark)
+        table = self.account_table.checkpoint(eager=True)
+        self.persist_account_table(table)
+        return table
+
     def persist_account_table(self, df: DataFrame) -> None:
         """Use an already materialised account table (cached, checkpointed or
         read back from storage) for everything derived from it."""

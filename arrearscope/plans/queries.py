@@ -12,12 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from arrearscope.operators import accounts as acc
 from arrearscope.operators import activity as act
-from arrearscope.operators import analytics, audits, presentation
+from arrearscope.operators import analytics, audits, presentation, propensity
 from arrearscope.operators.crosstab import disposition_zone_counts as _disposition_zone_counts
-from arrearscope.plans import reports
+from arrearscope.plans import daily, reports
 from arrearscope.plans.coverage import CoverageInputs
 from arrearscope.plans.pack import report_pack
+from arrearscope.session import run_folder
+from arrearscope.sources import ingest, merge, publish
 from arrearscope.sources.schemas import INPUT_TABLES
+from arrearscope.sources.tables import table_path
+from arrearscope.streaming import contact_stream
 
 
 def _run(spark: SparkSession, base_dir: str, as_of=None) -> CoverageInputs:
@@ -331,8 +335,93 @@ def heat_scale_median(spark: SparkSession, base_dir: str, as_of=None) -> DataFra
 
 def report_column_widths(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """Display width of every column of the published report pack."""
+    run = _run(spark, base_dir, as_of)
+    run.materialize_account_table()
     out = None
-    for name, report in report_pack(_run(spark, base_dir, as_of)).items():
+    for name, report in report_pack(run).items():
         widths = presentation.column_widths(report, name, pad=1)
         out = widths if out is None else out.unionByName(widths)
     return out
+
+
+# Writes, streams and models ---------------------------------------------------------
+
+def ingest_and_write_loan_snapshot(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Conform the run date's snapshot, write it partitioned by snapshot date
+    (replacing that date on rerun) and return it as written."""
+    run = _run(spark, base_dir, as_of)
+    path = f"{run_folder(spark, 'loan_snapshot')}/loan_snapshot"
+    publish.write_conformed_snapshot(run.snapshot, path)
+    return publish.read_partition(spark, path, "snapshot_date", run.as_of, keep_column=True).select(
+        *ingest.SNAPSHOT_COLUMNS)
+
+
+def ingest_and_write_contact_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Conform the contact log, write the activity table and return it as written."""
+    path = f"{run_folder(spark, 'activity')}/activity"
+    merge.merge_load(spark, path, _run(spark, base_dir).activity, "row_no")
+    return merge.read_current(spark, path)
+
+
+def build_and_write_account_table(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Build the account table, write it for the run date (replacing that date
+    on rerun) and return it as written."""
+    run = _run(spark, base_dir, as_of)
+    path = f"{run_folder(spark, 'account_table')}/account_table"
+    publish.write_account_table(run.account_table, path, run.as_of)
+    return publish.read_partition(spark, path, "run_date", run.as_of)
+
+
+def publish_report_pack(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Write the month's report pack; returns the rows written per dataset."""
+    run = _run(spark, base_dir, as_of)
+    run.materialize_account_table()
+    paths = daily.publish_pack(run, run_folder(spark, "report_pack"))
+    return daily.manifest(spark, {n: (p, "parquet") for n, p in paths.items()}, run.as_of.strftime("%Y-%m"))
+
+
+def publish_low_contact_extracts(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Write the two worklists as delimited files; returns the rows written."""
+    run = _run(spark, base_dir, as_of)
+    paths = daily.publish_extracts(run, run_folder(spark, "extracts"))
+    return daily.manifest(spark, {n: (p, "csv") for n, p in paths.items()}, run.as_of.strftime("%Y-%m"))
+
+
+def daily_coverage_run(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """The whole daily job into a fresh output folder; returns its manifest."""
+    return daily.daily_coverage_run(spark, base_dir, run_folder(spark, "daily_run"), as_of)
+
+
+def streaming_account_contact_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-account contact counters kept by a streaming job over the log."""
+    folder = run_folder(spark, "stream_account_counts")
+    run = contact_stream.StreamRun(checkpoint=f"{folder}/checkpoint", table=f"{folder}/table")
+    contact_stream.run_account_contact_counts(spark, table_path(base_dir, "contact_log"), run)
+    return contact_stream.read_keyed_table(spark, run.table, contact_stream.ACCOUNT_COUNTER_KEYS)
+
+
+def streaming_daily_channel_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-day, per-channel contact counts kept by a streaming job."""
+    folder = run_folder(spark, "stream_daily_channel")
+    run = contact_stream.StreamRun(checkpoint=f"{folder}/checkpoint", table=f"{folder}/table")
+    contact_stream.run_daily_channel_counts(spark, table_path(base_dir, "contact_log"), run)
+    return contact_stream.read_keyed_table(spark, run.table, contact_stream.DAILY_CHANNEL_KEYS)
+
+
+def streaming_zone_coverage(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Coverage of the (fixed) pool by zone, as contacts stream in."""
+    folder = run_folder(spark, "stream_zone_coverage")
+    pool_path = f"{folder}/pool"
+    _run(spark, base_dir, as_of).pool.select("application_no", "zone").write.parquet(pool_path)
+    pool_keys = spark.read.parquet(pool_path)
+    run = contact_stream.StreamRun(checkpoint=f"{folder}/checkpoint", table=f"{folder}/table")
+    contact_stream.run_pool_channel_firsts(spark, table_path(base_dir, "contact_log"), pool_keys, run)
+    reached = contact_stream.read_keyed_table(spark, run.table, contact_stream.POOL_CONTACT_KEYS)
+    return contact_stream.zone_coverage(pool_keys, reached)
+
+
+def payment_propensity_model(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Chance of paying this month for each pool account."""
+    run = _run(spark, base_dir, as_of)
+    run.materialize_account_table()
+    return propensity.payment_propensity(run.account_table, run.pool)
