@@ -15,10 +15,9 @@ PTP_FORMATS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd", "M/d/yyyy", "d/M/yyyy", "d-M
 
 def time_of_day_seconds(text: Column) -> Column:
     """Seconds since midnight of a readable time text, else null."""
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, TIME_OF_DAY, i).cast("int")
-
-    return F.when(text.rlike(TIME_OF_DAY), part(1) * 3600 + part(2) * 60 + part(3))
+    parts = F.split(text, ":")
+    return F.when(text.rlike(TIME_OF_DAY),
+                  parts[0].cast("int") * 3600 + parts[1].cast("int") * 60 + parts[2].cast("int"))
 
 
 def activity_timestamp(call_date: Column, call_time: Column) -> Column:
@@ -27,7 +26,7 @@ def activity_timestamp(call_date: Column, call_time: Column) -> Column:
     A null or unreadable time means midnight; a null date gives null.
     """
     seconds = F.coalesce(time_of_day_seconds(call_time), F.lit(0))
-    return call_date.cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+    return F.timestamp_add("SECOND", seconds, call_date.cast("timestamp_ntz"))
 
 
 def parse_mixed_timestamp(text: Column, formats: tuple[str, ...] = PTP_FORMATS) -> Column:
