@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arrearscope.functions.classify import BROKEN_PTP, TODAYS_PTP
 from arrearscope.functions.numeric import percent, round_half_even
 
 
@@ -145,3 +146,27 @@ def approx_intensity_quantiles_by_zone(pool: DataFrame, accuracy: int = 10000) -
     return pool.groupBy("zone").agg(q.alias("_q")).select(
         "zone", F.col("_q")[0].cast("long").alias("p50"), F.col("_q")[1].cast("long").alias("p90"),
         F.col("_q")[2].cast("long").alias("p99"))
+
+
+def officer_ptp_due_load(pool: DataFrame) -> DataFrame:
+    """Per officer id (null a group): pool accounts, promises due today,
+    promises broken, and the share of the officer's pool needing a
+    promise follow-up."""
+    agg = pool.groupBy("officer_emp_id").agg(
+        F.min("officer_name").alias("officer_name"),
+        F.count(F.lit(1)).alias("pool_accounts"),
+        F.count_if(F.col("ptp_type") == TODAYS_PTP).alias("ptp_due_today"),
+        F.count_if(F.col("ptp_type") == BROKEN_PTP).alias("ptp_broken"),
+    )
+    return agg.select("officer_emp_id", "officer_name", "pool_accounts", "ptp_due_today", "ptp_broken",
+                      percent(F.col("ptp_due_today") + F.col("ptp_broken"), F.col("pool_accounts"), "round1")
+                      .alias("followup_pct"))
+
+
+def ptp_followup_worklist(pool: DataFrame, as_of: dt.date) -> DataFrame:
+    """Pool accounts whose promise is due today or broken, with the days since
+    the promised date (0 for today)."""
+    due = pool.where(F.col("ptp_type").isin(TODAYS_PTP, BROKEN_PTP))
+    return due.select(
+        "application_no", "officer_emp_id", "officer_name", "zone", "ptp_date", "ptp_type",
+        F.datediff(F.lit(as_of), F.to_date("ptp_date")).cast("int").alias("days_past_promise"))

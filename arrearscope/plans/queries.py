@@ -321,6 +321,17 @@ def approx_intensity_quantiles_by_zone(spark: SparkSession, base_dir: str, as_of
     return analytics.approx_intensity_quantiles_by_zone(_run(spark, base_dir, as_of).pool)
 
 
+def ptp_followup_worklist(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Pool accounts whose promise to pay is due today or broken."""
+    run = _run(spark, base_dir, as_of)
+    return analytics.ptp_followup_worklist(run.pool, run.as_of)
+
+
+def officer_ptp_due_load(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Open promise follow-ups per officer."""
+    return analytics.officer_ptp_due_load(_run(spark, base_dir, as_of).pool)
+
+
 # Presentation -------------------------------------------------------------------
 
 def heat_scale_minmax(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:

@@ -464,6 +464,19 @@ SELECT r.risk_segment_1, count(*) AS accounts, count(*) FILTER (WHERE f.status =
 FROM ({ACCOUNT_RISK_SEGMENT}) r JOIN ({ACCOUNT_FINAL_STATUS}) f ON f.application_no = r.application_no
 GROUP BY r.risk_segment_1"""
 
+PTP_FOLLOWUP_WORKLIST = f"""
+SELECT application_no, officer_emp_id, officer_name, zone, ptp_date, ptp_type,
+       CAST(datediff('day', CAST(ptp_date AS DATE), {AS_OF}) AS INTEGER) AS days_past_promise
+FROM ({UNPAID_FIELD_POOL}) WHERE ptp_type IN ('Today’s PTP', 'Broken PTP')"""
+
+OFFICER_PTP_DUE_LOAD = f"""
+SELECT officer_emp_id, min(officer_name) AS officer_name, count(*) AS pool_accounts,
+       count(*) FILTER (WHERE ptp_type = 'Today’s PTP') AS ptp_due_today,
+       count(*) FILTER (WHERE ptp_type = 'Broken PTP') AS ptp_broken,
+       {_pct("count(*) FILTER (WHERE ptp_type IN ('Today’s PTP', 'Broken PTP'))", 'count(*)', 'round1')}
+         AS followup_pct
+FROM ({UNPAID_FIELD_POOL}) GROUP BY officer_emp_id"""
+
 SQL_BY_QUERY = {
     "ingest_loan_snapshot": SNAPSHOT,
     "ingest_contact_log": ACTIVITY,
@@ -515,4 +528,6 @@ SQL_BY_QUERY = {
     "days_since_last_contact": DAYS_SINCE_LAST_CONTACT,
     "uncontacted_accounts_by_officer": UNCONTACTED_ACCOUNTS_BY_OFFICER,
     "risk_segment_payment_rate": RISK_SEGMENT_PAYMENT_RATE,
+    "ptp_followup_worklist": PTP_FOLLOWUP_WORKLIST,
+    "officer_ptp_due_load": OFFICER_PTP_DUE_LOAD,
 }
