@@ -65,7 +65,10 @@ def contact_summary(activity: DataFrame, yesterday: dt.date) -> DataFrame:
     disp = F.col("disposition")
     dialer = _is(disp, *DIALER_OUTCOMES)
     connected = _is(disp, "Connected")
-    on_yesterday = F.coalesce(F.to_date("activity_ts") == F.lit(yesterday), F.lit(False))
+    # The calendar day of a contact is its call date; reading it directly lets
+    # queries that need no timestamps skip parsing the time of day.
+    day = F.col("call_date") if "call_date" in activity.columns else F.to_date("activity_ts")
+    on_yesterday = F.coalesce(day == F.lit(yesterday), F.lit(False))
     key = recency_key(F.col("activity_ts"), F.col("row_no"))
     # Rows whose outcome is a dialer result get no ordering key, so max_by skips them.
     agent_key = F.when(disp.isNull() | ~dialer, key)

@@ -41,6 +41,11 @@ class CoverageInputs:
     def activity(self) -> DataFrame:
         return ingest.conform_contact_log(self.exports.contact_log)
 
+    @cached_property
+    def activity_with_day(self) -> DataFrame:
+        """The conformed activity table plus the raw call date."""
+        return ingest.conform_contact_log(self.exports.contact_log, keep=("call_date",))
+
     @cached_property
     def first_allocation(self) -> DataFrame:
         return ingest.first_allocation(self.exports.officer_allocation)
@@ -62,7 +67,7 @@ class CoverageInputs:
     def account_table(self) -> DataFrame:
         if self._account_table is not None:
             return self._account_table
-        return acc.account_table(self.snapshot, self.activity, self.first_allocation, self.staff,
+        return acc.account_table(self.snapshot, self.activity_with_day, self.first_allocation, self.staff,
                                  self.first_risk, self.delinquency, self.as_of)
 
     def materialize_account_table(self) -> DataFrame:

@@ -81,7 +81,7 @@ def latest_disposition(spark: SparkSession, base_dir: str, as_of=None) -> DataFr
 def account_activity_metrics(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """Contact counts and coverage flags of each snapshot account."""
     run = _run(spark, base_dir, as_of)
-    return acc.account_activity_metrics(run.snapshot, run.activity, run.as_of)
+    return acc.account_activity_metrics(run.snapshot, run.activity_with_day, run.as_of)
 
 
 def account_allocation_class(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:

@@ -54,15 +54,16 @@ def conform_loan_snapshot(loan_accounts: DataFrame, as_of: dt.date) -> DataFrame
     return day.dropDuplicates(["application_no"])
 
 
-def conform_contact_log(contact_log: DataFrame) -> DataFrame:
+def conform_contact_log(contact_log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The conformed activity table: every contact row, with one timestamp.
 
     `activity_ts` is the call date at the time of day in `call_time`
     (midnight when the time is missing or unreadable). Text is unchanged; no
-    row is dropped or merged.
+    row is dropped or merged. `keep` names raw columns to carry along (the
+    account table keeps `call_date`, so day-level counts need no time parse).
     """
     df = validate(contact_log, "contact_log")
-    return df.select(
+    return df.select(*keep,
         "row_no",
         F.col("application_id").alias("application_no"),
         "name",
