@@ -9,6 +9,7 @@ materialised account table.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,19 +49,33 @@ def manifest(spark: SparkSession, datasets: dict[str, tuple[str, str]], month: s
     return out
 
 
+def _concurrently(*steps):
+    """Run independent Spark jobs from threads so they share the cluster."""
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        return [f.result() for f in [pool.submit(step) for step in steps]]
+
+
 def daily_coverage_run(spark: SparkSession, base_dir: str, output_root: str,
                        as_of: dt.date | str | None = None) -> DataFrame:
     """Read the six exports, build the account table and pool, and publish the
     report pack and the two worklists for the month. Returns the manifest of
-    what was written."""
+    what was written.
+
+    Two waves of independent jobs: the conformed snapshot and the account
+    table are written side by side; then, from the account table as written,
+    the report pack and the worklists.
+    """
     run = CoverageInputs(spark, base_dir, as_of)
     root = output_root.rstrip("/")
     month = run.as_of.strftime("%Y-%m")
 
-    publish.write_conformed_snapshot(run.snapshot, f"{root}/conformed/loan_snapshot")
-    publish.write_account_table(run.account_table, f"{root}/account_table", run.as_of)
+    _concurrently(
+        lambda: publish.write_conformed_snapshot(run.snapshot, f"{root}/conformed/loan_snapshot"),
+        lambda: publish.write_account_table(run.account_table, f"{root}/account_table", run.as_of),
+    )
     run.persist_account_table(publish.read_partition(spark, f"{root}/account_table", "run_date", run.as_of))
 
-    written = {name: (path, "parquet") for name, path in publish_pack(run, root).items()}
-    written.update({name: (path, "csv") for name, path in publish_extracts(run, root).items()})
+    pack, extracts = _concurrently(lambda: publish_pack(run, root), lambda: publish_extracts(run, root))
+    written = {name: (path, "parquet") for name, path in pack.items()}
+    written.update({name: (path, "csv") for name, path in extracts.items()})
     return manifest(spark, written, month)
