@@ -63,12 +63,17 @@ class CoverageInputs:
         return self.exports.delinquency_base
 
     # Derived tables ---------------------------------------------------------
+    @cached_property
+    def _built_account_table(self) -> DataFrame:
+        return acc.account_table(self.snapshot, self.activity_with_day, self.first_allocation, self.staff,
+                                 self.first_risk, self.delinquency, self.as_of)
+
     @property
     def account_table(self) -> DataFrame:
+        """The account table: the materialised one if set, else the lazy plan."""
         if self._account_table is not None:
             return self._account_table
-        return acc.account_table(self.snapshot, self.activity_with_day, self.first_allocation, self.staff,
-                                 self.first_risk, self.delinquency, self.as_of)
+        return self._built_account_table
 
     def materialize_account_table(self) -> DataFrame:
         """Compute the account table once and cut its lineage with a reliable
@@ -86,8 +91,14 @@ class CoverageInputs:
 
     @property
     def pool(self) -> DataFrame:
+        if self._account_table is None:
+            return self._built_pool
         return acc.unpaid_field_pool(self.account_table)
 
+    @cached_property
+    def _built_pool(self) -> DataFrame:
+        return acc.unpaid_field_pool(self._built_account_table)
+
     @property
     def low_call(self) -> DataFrame:
         return acc.low_intensity_extract(self.pool, "call_intensity")
