@@ -21,7 +21,7 @@ def _query_names() -> list[str]:
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="arrearscope")
-    parser.add_argument("--master", default="local[*]")
+    parser.add_argument("--master", default=None, help="Spark master; the launcher's setting when left out")
     sub = parser.add_subparsers(dest="command", required=True)
     q = sub.add_parser("query", help="run one query")
     q.add_argument("name", choices=_query_names())

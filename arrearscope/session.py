@@ -8,27 +8,34 @@ session (with its own `spark.checkpoint.dir`) is passed in instead.
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", app_name: str = "arrearscope",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """A session tuned for these jobs: AQE on, UTC wall clock, no UI."""
+def build_session(master: str | None = None, app_name: str = "arrearscope",
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+    """A session tuned for these jobs: AQE on, UTC wall clock, no UI.
+
+    Without `master` or `shuffle_partitions` the launcher's settings hold, so
+    that `spark-submit` decides where a job runs and how wide it shuffles.
+    """
     builder = (
-        SparkSession.builder.master(master)
+        SparkSession.builder
         .appName(app_name)
         .config("spark.ui.enabled", "false")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        .config("spark.driver.memory", os.environ.get("ARREARSCOPE_DRIVER_MEMORY", "8g"))
     )
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if memory := os.environ.get("ARREARSCOPE_DRIVER_MEMORY"):
+        builder = builder.config("spark.driver.memory", memory)
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -37,23 +44,18 @@ def build_session(master: str = "local[*]", app_name: str = "arrearscope",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in `spark.checkpoint.dir`.
+    """The shared folder named by `spark.checkpoint.dir`.
 
-    Only a local-mode session without the setting gets a fresh scratch folder;
-    a cluster session without it is an error, because a machine-local folder is
-    not visible to other executors.
+    Where that is unset, scratch data goes below the warehouse, which every
+    executor of a session shares as well.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
-    if root:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(root)
-        return root.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    root = tempfile.mkdtemp(prefix="arrearscope-ckpt-")
-    sc.setCheckpointDir(root)
-    return root
+    if not root:
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/scratch"
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def run_folder(spark: SparkSession, purpose: str) -> str:

@@ -12,7 +12,8 @@ def data_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session("local[4]", app_name="arrearscope-tests", shuffle_partitions=8)
+    session = build_session("local[4]", app_name="arrearscope-tests", shuffle_partitions=8,
+                            extra={"spark.driver.memory": "8g"})
     session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
     session.stop()
