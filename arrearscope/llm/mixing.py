@@ -8,7 +8,7 @@ which the budget runs out is split further. No document is ever sorted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arrearscope.llm.storage import SPACE, documents, written
@@ -77,6 +77,25 @@ def _thresholds(rows: DataFrame, targets: DataFrame) -> DataFrame:
     return state
 
 
+def _hash(doc_id: str) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(doc_id), 64 - BITS * LEVELS)
+
+
+def _limits(rows: DataFrame, weights: tuple[int, ...], most: int) -> DataFrame:
+    """Per source (_of): source_size, target, whole and below."""
+    return _thresholds(rows.select("_source", "size", "hash"), _targets(rows, weights, most)).withColumnRenamed(
+        "_source", "_of")
+
+
+def _sizes(docs: DataFrame, text: str, source: str, doc_id: str, *others: str) -> DataFrame:
+    words = F.size(F.split(F.concat(F.lit(" "), F.coalesce(F.col(text), F.lit("")), F.lit(" ")), SPACE + "+")) - 2
+    return written(docs.select(*others, words.cast("long").alias("size"), F.col(source).cast("string").alias("_source"),
+                               _hash(doc_id).alias("hash")), "document-sizes")
+
+
+COPIES = "whole + cast(hash < below as bigint)"
+
+
 def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source",
                 weights: tuple[int, ...] = (1, 2, 3), most: int = 3) -> DataFrame:
     """All rows of `docs`, text replaced by: size, source_size, target, taken and copies.
@@ -89,16 +108,20 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sou
     """
     facts = ("size", "source_size", "target", "taken", "copies")
     others = [c for c in docs.columns if c != text and c not in facts]
-    words = F.size(F.split(F.concat(F.lit(" "), F.coalesce(F.col(text), F.lit("")), F.lit(" ")), SPACE + "+")) - 2
-    rows = written(docs.select(
-        *others, words.cast("long").alias("size"), F.col(source).cast("string").alias("_source"),
-        F.shiftrightunsigned(F.xxhash64(doc_id), 64 - BITS * LEVELS).alias("hash")), "document-sizes")
-    limits = _thresholds(rows.select("_source", "size", "hash"), _targets(rows, weights, most))
-    limits = limits.withColumnRenamed("_source", "_of")
-    copies = (F.col("whole") + (F.col("hash") < F.col("below")).cast("long")).alias("copies")
-    return rows.join(limits, rows["_source"].eqNullSafe(limits["_of"])).select(
-        *others, "size", "source_size", "target", copies).withColumn("taken", F.col("copies") * F.col("size")).select(
-        *others, *facts)
+    rows = _sizes(docs, text, source, doc_id, *others)
+    limits = _limits(rows, weights, most)
+    return rows.join(limits, rows["_source"].eqNullSafe(limits["_of"])).withColumn("copies", F.expr(COPIES)).withColumn(
+        "taken", F.col("copies") * F.col("size")).select(*others, *facts)
+
+
+def take_mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source",
+             weights: tuple[int, ...] = (1, 2, 3), most: int = 3) -> DataFrame:
+    """The mix itself: each row of `docs` as often as `mix_sources` takes it, or not at all."""
+    limits = _limits(_sizes(docs, text, source, doc_id), weights, most)
+    hashed = docs.select(F.struct(*docs.columns).alias("_row"), F.col(source).cast("string").alias("_source"),
+                         _hash(doc_id).alias("hash"))
+    return hashed.join(limits, hashed["_source"].eqNullSafe(limits["_of"])).select(
+        "_row", F.explode(F.array_repeat(F.lit(0), F.expr(COPIES).cast("int")))).select("_row.*")
 
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:

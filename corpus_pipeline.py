@@ -8,40 +8,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrearscope.llm.exact import mark_copies
-from arrearscope.llm.mixing import mix_sources
+from arrearscope.llm.mixing import take_mix
 from arrearscope.llm.outliers import reject_outliers
 from arrearscope.llm.packing import pack_documents
 from arrearscope.llm.similar import group_similar
 from arrearscope.llm.storage import documents, written
 
 
-def _carried(docs: DataFrame, *columns: str) -> DataFrame:
-    """The columns an operator reads, and the whole row beside them under one name."""
-    return docs.select(F.struct(*docs.columns).alias("_document"), *columns)
+def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """`docs` without the ids of `dropped`.
+
+    The ids are written first: Spark then knows their size, and sends them to the
+    documents where they are few, instead of moving all texts.
+    """
+    gone = written(dropped.select(F.col("doc_id").alias("_gone")).distinct(), "dropped-documents")
+    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("_gone")), "left_anti")
 
 
 def quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that pass the base rules and are no outliers of their language and source."""
-    return reject_outliers(_carried(docs, "text", "lang", "source")).where("kept").select("_document.*")
+    judged = reject_outliers(docs.select("doc_id", "text", "lang", "source"))
+    return _without(docs, judged.where("not kept"))
 
 
 def exact_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of each group of equal texts."""
-    return mark_copies(_carried(docs, "doc_id", "text")).where("kept").select("_document.*")
+    """One document of each group of equal texts, and one row where a document is repeated."""
+    copies = written(mark_copies(docs.select("doc_id", "text")).where("not kept").select("doc_id", "keep_id"), "copies")
+    twice = copies.where("doc_id <=> keep_id").select(F.col("doc_id").alias("_twice")).distinct()
+    again = docs.join(twice, F.col("doc_id").eqNullSafe(F.col("_twice")), "left_semi").dropDuplicates(["doc_id"])
+    return _without(docs, copies).unionByName(again)
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """One document, that with the smallest id, of each group of similar texts."""
     groups = group_similar(docs.select("doc_id", "text"))
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(
-        *docs.columns)
+    return _without(docs, groups.where("not doc_id <=> component_id"))
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Each document as often as the mix of sources takes it; up to three times."""
-    mixed = mix_sources(_carried(docs, "doc_id", "text", "source"))
-    return mixed.select("_document", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select(
-        "_document.*")
+    return take_mix(docs)
 
 
 def packed(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
