@@ -138,7 +138,8 @@ def _difference(block: pd.DataFrame) -> pd.DataFrame:
         near = [r for r in (rows[i - 1] if i else None, rows[i + 1] if i + 1 < len(rows) else None)
                 if r and r["host"] == row["host"]]
         if row["own"] and row["open"] and near:
-            other = max(near, key=lambda r: _common(r["path"], row["path"]))
+            # A neighbour without loose lines of its own shows nothing of the template.
+            other = max(near, key=lambda r: (len(r["lines"]) > 0, _common(r["path"], row["path"])))
             out.append((row["page"], shared_lines(list(row["lines"]), list(other["lines"]))))
     return pd.DataFrame(out, columns=["page", "shared"])
 
