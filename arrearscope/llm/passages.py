@@ -20,6 +20,8 @@ from arrearscope.llm.storage import documents
 from arrearscope.llm.windows import Words, chunks, repeat_sketch, repeated
 
 LAST = (1 << 63) - 1
+#: Binary logarithm of the sketch's cells, of one bit each.
+CELLS = 29
 SPLIT = re.compile(r"[\x20\x09-\x0D]+").split
 
 
@@ -82,7 +84,7 @@ def _packed(tasks: int, ids: np.ndarray, starts: np.ndarray, hashes: np.ndarray)
 
 def _seen_before(texts: DataFrame, size: int, tasks: int) -> DataFrame:
     """Per document, the starts of windows that also start in one with a smaller id."""
-    sketch = repeat_sketch(texts, lambda part: Words(part).windows(size)[1])
+    sketch = repeat_sketch(texts, lambda part: Words(part).windows(size)[1], CELLS)
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Windows that may repeat. Of equal ones in a chunk only the smallest id's are

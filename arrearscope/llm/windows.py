@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 
 #: Text handled at once, in bytes; a longer document is a chunk of its own.
 CHUNK = 8 << 20
-#: The sketch has 2**BITS cells, in slices of 2**SLICE that are summed apart.
-#: Its size is fixed: on a larger corpus it lets more through, and loses nothing.
-BITS, SLICE = 29, 23
+#: A sketch has 2**BITS cells unless told otherwise, in slices of 2**SLICE that are summed
+#: apart. Its size is fixed: on a larger corpus it lets more through, and loses nothing.
+BITS, SLICE = 28, 23
 #: More counts than this, by chunk, make a hash common; kept for COARSE cells together.
 COMMON, COARSE = 20, 8
 
@@ -86,18 +86,18 @@ def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list
         yield ordered(rows)
 
 
-def repeat_sketch(texts: DataFrame, hashes: Callable[[list[bytes]], np.ndarray]) -> Broadcast:
+def repeat_sketch(texts: DataFrame, hashes: Callable[[list[bytes]], np.ndarray], size: int = BITS) -> Broadcast:
     """Bits of the cells that two or more of all the texts' hashes fall into, and of common ones.
 
     `texts` has the columns of `chunks`. Each task counts its own windows, the
-    counts are summed slice by slice, and only the finished bits, 2**BITS of
+    counts are summed slice by slice, and only the finished bits, 2**size of
     them, reach the driver and the workers.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, part in chunks(batches):
-            cells = np.sort(hashes(part) >> np.uint64(64 - BITS))
+            cells = np.sort(hashes(part) >> np.uint64(64 - size))
             cells = cells[np.r_[True, True, cells[2:] != cells[:-2]][:len(cells)]]  # two are as good as more
-            cuts = np.searchsorted(cells, np.arange(0, (1 << BITS) + 1, 1 << SLICE, dtype=np.uint64))
+            cuts = np.searchsorted(cells, np.arange(0, (1 << size) + 1, 1 << SLICE, dtype=np.uint64))
             slices = [cells[a:b] - np.uint64(i << SLICE) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
             gaps = [np.diff(s, prepend=np.uint64(0)) for s in slices]
             packed = [(g.astype("<u2") if g.size and g.max() < 1 << 16 else g.astype("<u4")) for g in gaps]
@@ -122,8 +122,8 @@ def repeat_sketch(texts: DataFrame, hashes: Callable[[list[bytes]], np.ndarray])
 
     parts = texts.mapInArrow(count, "slice int, width int, gaps binary").repartition("slice").mapInArrow(
         add, "slice int, repeated binary, common binary")
-    bits = np.zeros((1 << BITS - SLICE, 1 << SLICE - 3), np.uint8)
-    common = np.zeros((1 << BITS - SLICE, (1 << SLICE - 3) // COARSE), np.uint8)
+    bits = np.zeros((1 << size - SLICE, 1 << SLICE - 3), np.uint8)
+    common = np.zeros((1 << size - SLICE, (1 << SLICE - 3) // COARSE), np.uint8)
     for row in parts.toLocalIterator():
         bits[row["slice"]] = np.frombuffer(row["repeated"], np.uint8)
         common[row["slice"]] = np.frombuffer(row["common"], np.uint8)
@@ -134,11 +134,15 @@ def _bit(bits: np.ndarray, cells: np.ndarray) -> np.ndarray:
     return (bits[(cells >> np.uint64(3)).astype(np.int64)] >> (cells & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
+def _cells(sketch: tuple[np.ndarray, np.ndarray], hashes: np.ndarray) -> np.ndarray:
+    return hashes >> np.uint64(65 - (8 * len(sketch[0])).bit_length())
+
+
 def repeated(sketch: tuple[np.ndarray, np.ndarray], hashes: np.ndarray) -> np.ndarray:
     """Which hashes may repeat; false only for those that surely do not."""
-    return _bit(sketch[0], hashes >> np.uint64(64 - BITS))
+    return _bit(sketch[0], _cells(sketch, hashes))
 
 
 def common(sketch: tuple[np.ndarray, np.ndarray], hashes: np.ndarray) -> np.ndarray:
     """Which hashes seem to occur all over the corpus; a hint for ordering them."""
-    return _bit(sketch[1], (hashes >> np.uint64(64 - BITS)) // np.uint64(COARSE))
+    return _bit(sketch[1], _cells(sketch, hashes) // np.uint64(COARSE))
