@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A time of day written H:mm:ss or HH:mm:ss, hours 0-23.
-TIME_OF_DAY = r"^([01]?[0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])$"
+TIME_OF_DAY = r"^([01]?[0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])\z"
 
 # Promise-date formats, tried in this order; month-first before day-first, so
 # a/b/yyyy is month a whenever a <= 12.

@@ -56,19 +56,25 @@ def null_profile(df: DataFrame, table_name: str) -> DataFrame:
     """Rows, nulls and distinct non-null values of every column of one table.
 
     The columns are unpivoted into (column, value-as-text) pairs and counted
-    per pair, so each distinct value is shuffled once however often it repeats.
+    per pair, so each distinct value is shuffled once however often it repeats,
+    and long texts travel as their digest. An empty table has a row of zeros per
+    column.
     """
     cols = df.columns
     pairs = df.select(
         F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
                             for c in cols])).alias("p")
-    ).select("p.column_name", "p.value")
+    ).select("p.column_name", F.when(F.length("p.value") > 64, F.sha2("p.value", 256)).otherwise(
+        F.col("p.value")).alias("value"))
     per_value = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    return per_value.groupBy("column_name").agg(
+    counted = per_value.groupBy("column_name").agg(
         F.sum("n").cast("long").alias("rows"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("nulls"),
         F.count("value").cast("long").alias("distinct_values"),
-    ).select(F.lit(table_name).alias("table_name"), "column_name", "rows", "nulls", "distinct_values")
+    )
+    listed = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    return listed.join(counted, "column_name", "left").na.fill(0).select(
+        F.lit(table_name).alias("table_name"), "column_name", "rows", "nulls", "distinct_values")
 
 
 def input_null_profile(tables: dict[str, DataFrame]) -> DataFrame:
@@ -163,3 +169,26 @@ def top_contacted_accounts(contact_log: DataFrame, n: int = 100) -> DataFrame:
     top = counts.orderBy(F.col("contacts").desc(), F.col("application_id").asc()).limit(n)
     rank = F.row_number().over(Window.orderBy(F.col("contacts").desc(), F.col("application_id").asc()))
     return top.select(rank.cast("int").alias("rank"), "application_id", "contacts")
+
+
+def allocation_gap_audit(status: DataFrame, snapshot: DataFrame, officer_allocation: DataFrame) -> DataFrame:
+    """Unpaid accounts without any row in the allocation sheet, per zone and
+    bucket; null zones and buckets are groups of their own."""
+    unpaid = status.where(F.col("status") == "Unpaid").select("application_no")
+    gaps = snapshot.join(unpaid, "application_no", "left_semi").join(
+        officer_allocation.select("application_no"), "application_no", "left_anti")
+    return gaps.groupBy("zone", "opening_bucket").agg(F.count(F.lit(1)).alias("accounts"))
+
+
+def reallocation_worklist(pool: DataFrame, staff_roster: DataFrame) -> DataFrame:
+    """Pool accounts that no serving officer holds, with the reason.
+
+    An officer listed more than once has left only if every listing says so.
+    """
+    officers = staff_roster.groupBy(F.col("employee_id").alias("officer_emp_id")).agg(
+        F.min(F.coalesce(F.col("employment_status") == "Resigned", F.lit(False))).alias("left"))
+    reason = (F.when(F.col("officer_emp_id").isNull(), "no officer id")
+              .when(F.col("left").isNull(), "not on roster").when(F.col("left"), "resigned"))
+    return pool.join(officers, "officer_emp_id", "left").withColumn("reason", reason).where(
+        F.col("reason").isNotNull()).select("application_no", "officer_emp_id", "officer_name", "zone",
+                                            "opening_bucket", "opening_pos", "reason")

@@ -60,6 +60,15 @@ DISPLAY_LABELS = {
     "total": "Total %",
 }
 
+# The worklists label every column.
+EXTRACT_LABELS = DISPLAY_LABELS | {
+    "application_no": "Allocated Accounts",
+    "nbfc": "NBFC",
+    "opening_pos": "OpeningPos",
+    "city": "City",
+    "state": "State",
+}
+
 # Colour stops of the two scales: low, middle, high.
 MINMAX_COLOURS = ("#f8696b", "#ffeb82", "#63be7b")
 MEDIAN_COLOURS = ("#f8696b", "#ffeb84", "#63be7b")
@@ -81,6 +90,27 @@ def null_placeholder(df: DataFrame, placeholder: str = "-") -> DataFrame:
     return df.select(*[F.coalesce(F.col(c).cast("string"), F.lit(placeholder)).alias(c) for c in df.columns])
 
 
+def plain_text(df: DataFrame, placeholder: str = "-") -> DataFrame:
+    """Every value as text, numbers without exponents, with `placeholder` for null."""
+    def shown(name: str, kind: str) -> Column:
+        text = F.col(name).cast("string")
+        if kind == "double":
+            digits = F.regexp_replace(F.col(name).cast("decimal(38,12)").cast("string"), r"(\.\d+?)0+$", "$1")
+            text = F.when(text.contains("E"), digits).otherwise(text)
+        return F.coalesce(text, F.lit(placeholder)).alias(name)
+
+    return df.select(*[shown(name, kind) for name, kind in df.dtypes])
+
+
+def worklist_widths(extract: DataFrame, worklist: str, pad: int = 2) -> DataFrame:
+    """Display width of each column of a worklist: its longest shown value or header, plus `pad`."""
+    longest = plain_text(extract).agg(*[F.max(F.length(c)).alias(c) for c in extract.columns])
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), (F.greatest(
+        F.coalesce(F.col(c), F.lit(0)), F.lit(len(EXTRACT_LABELS.get(c, c)))) + pad).cast("int").alias("width"))
+        for c in extract.columns])
+    return longest.select(F.explode(cells).alias("c")).select(F.lit(worklist).alias("worklist"), "c.*")
+
+
 def _rgb(hex_colour: str) -> tuple[int, int, int]:
     h = hex_colour.lstrip("#")
     return int(h[0:2], 16), int(h[2:4], 16), int(h[4:6], 16)

@@ -41,7 +41,7 @@ def manifest(spark: SparkSession, datasets: dict[str, tuple[str, str]], month: s
     for name, (path, fmt) in datasets.items():
         reader = spark.read.format(fmt)
         if fmt == "csv":
-            reader = reader.option("header", "true")
+            reader = reader.options(multiLine="true", **publish.CSV_OPTIONS)
         df = reader.load(path).where(F.col("report_month") == month)
         counted = df.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("dataset"), F.lit(month).alias("report_month"), F.lit(path).alias("path"), "rows")
@@ -70,7 +70,7 @@ def daily_coverage_run(spark: SparkSession, base_dir: str, output_root: str,
     month = run.as_of.strftime("%Y-%m")
 
     _concurrently(
-        lambda: publish.write_conformed_snapshot(run.snapshot, f"{root}/conformed/loan_snapshot"),
+        lambda: publish.write_conformed_snapshot(run.snapshot, f"{root}/conformed/loan_snapshot", run.as_of),
         lambda: publish.write_account_table(run.account_table, f"{root}/account_table", run.as_of),
     )
     run.persist_account_table(publish.read_partition(spark, f"{root}/account_table", "run_date", run.as_of))

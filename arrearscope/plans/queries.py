@@ -355,6 +355,27 @@ def report_column_widths(spark: SparkSession, base_dir: str, as_of=None) -> Data
     return out
 
 
+def worklist_column_widths(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Display width of every column of the two published worklists."""
+    run = _run(spark, base_dir, as_of)
+    run.materialize_account_table()
+    return presentation.worklist_widths(run.low_call, "low_call").unionByName(
+        presentation.worklist_widths(run.low_visit, "low_visit"))
+
+
+def allocation_gap_audit(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Unpaid accounts that the allocation sheet does not list, per zone and bucket."""
+    run = _run(spark, base_dir, as_of)
+    return audits.allocation_gap_audit(acc.final_status(run.snapshot, run.delinquency), run.snapshot,
+                                       run.exports.officer_allocation)
+
+
+def reallocation_worklist(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Unpaid field accounts whose officer has left, is unknown or was never named."""
+    run = _run(spark, base_dir, as_of)
+    return audits.reallocation_worklist(run.pool, run.exports.staff_roster)
+
+
 # Writes, streams and models ---------------------------------------------------------
 
 def ingest_and_write_loan_snapshot(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
@@ -362,7 +383,7 @@ def ingest_and_write_loan_snapshot(spark: SparkSession, base_dir: str, as_of=Non
     (replacing that date on rerun) and return it as written."""
     run = _run(spark, base_dir, as_of)
     path = f"{run_folder(spark, 'loan_snapshot')}/loan_snapshot"
-    publish.write_conformed_snapshot(run.snapshot, path)
+    publish.write_conformed_snapshot(run.snapshot, path, run.as_of)
     return publish.read_partition(spark, path, "snapshot_date", run.as_of, keep_column=True).select(
         *ingest.SNAPSHOT_COLUMNS)
 
@@ -394,6 +415,7 @@ def publish_report_pack(spark: SparkSession, base_dir: str, as_of=None) -> DataF
 def publish_low_contact_extracts(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """Write the two worklists as delimited files; returns the rows written."""
     run = _run(spark, base_dir, as_of)
+    run.materialize_account_table()
     paths = daily.publish_extracts(run, run_folder(spark, "extracts"))
     return daily.manifest(spark, {n: (p, "csv") for n, p in paths.items()}, run.as_of.strftime("%Y-%m"))
 

@@ -11,30 +11,42 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from arrearscope.operators.presentation import display_labels, null_placeholder
+from arrearscope.operators.presentation import EXTRACT_LABELS, display_labels, plain_text
 
+# Delimited files that give every value back unaltered.
+CSV_OPTIONS = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false"}
 
-def write_partitioned(df: DataFrame, path: str, partition_col: str, fmt: str = "parquet",
-                      options: dict | None = None) -> None:
-    """Replace the partitions of `path` that `df` holds, keep the others."""
-    writer = (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy(partition_col).format(fmt))
-    for key, value in (options or {}).items():
-        writer = writer.option(key, value)
-    writer.save(path)
 
+def write_partition(df: DataFrame, path: str, partition_col: str, value, fmt: str = "parquet",
+                    options: dict | None = None) -> None:
+    """Replace the partition `partition_col` = `value` of `path` by `df`, keep the others.
 
-def write_conformed_snapshot(snapshot: DataFrame, path: str) -> None:
-    """The conformed account snapshot, one partition per snapshot date."""
-    write_partitioned(snapshot, path, "snapshot_date")
+    The old rows stay until the new ones are committed. A result without rows
+    commits no partition, so it is then written as one empty file, which also
+    tells readers the columns.
+    """
+    seen = Observation()
+    df.withColumn(partition_col, F.lit(value)).observe(seen, F.count(F.lit(1)).alias("rows")).write.mode(
+        "overwrite").option("partitionOverwriteMode", "dynamic").options(**(options or {})).partitionBy(
+        partition_col).format(fmt).save(path)
+    if not seen.get.get("rows"):
+        empty = df.sparkSession.createDataFrame([], df.drop(partition_col).schema)
+        empty.write.mode("overwrite").options(**(options or {})).format(fmt).save(
+            f"{path.rstrip('/')}/{partition_col}={value}")
+
+
+def write_conformed_snapshot(snapshot: DataFrame, path: str, as_of) -> None:
+    """The conformed account snapshot of one date, replacing that date on rerun."""
+    write_partition(snapshot, path, "snapshot_date", as_of)
 
 
 def write_account_table(account_table: DataFrame, path: str, run_date) -> None:
     """The account table of one run date, replacing that date on rerun."""
-    write_partitioned(account_table.withColumn("run_date", F.lit(run_date)), path, "run_date")
+    write_partition(account_table, path, "run_date", run_date)
 
 
 def read_partition(spark, path: str, partition_col: str, value, keep_column: bool = False) -> DataFrame:
@@ -55,7 +67,7 @@ def publish_report_pack(pack: dict[str, DataFrame], root: str, report_month: str
     paths = {name: f"{root.rstrip('/')}/{name}" for name in pack}
 
     def write(name: str) -> None:
-        write_partitioned(pack[name].withColumn("report_month", F.lit(report_month)), paths[name], "report_month")
+        write_partition(pack[name], paths[name], "report_month", report_month)
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
         for future in [pool.submit(write, name) for name in pack]:
@@ -66,8 +78,7 @@ def publish_report_pack(pack: dict[str, DataFrame], root: str, report_month: str
 def publish_extract(worklist: DataFrame, root: str, name: str, report_month: str, delimiter: str = ",") -> str:
     """A worklist as delimited text with a header of display labels and '-' for
     every null, stamped by month."""
-    rendered = display_labels(null_placeholder(worklist)).withColumn("report_month", F.lit(report_month))
     path = f"{root.rstrip('/')}/{name}"
-    write_partitioned(rendered, path, "report_month", fmt="csv",
-                      options={"header": "true", "sep": delimiter, "quoteAll": "false"})
+    write_partition(display_labels(plain_text(worklist), EXTRACT_LABELS), path, "report_month", report_month,
+                    fmt="csv", options=CSV_OPTIONS | {"sep": delimiter})
     return path

@@ -75,6 +75,9 @@ class StreamRun:
 
 
 def _run(stream_df: DataFrame, mode: str, run: StreamRun, once: bool) -> StreamingQuery:
+    # An empty batch gives readers the columns before any contact has arrived.
+    stream_df.sparkSession.createDataFrame([], stream_df.schema).write.mode("overwrite").parquet(
+        f"{run.table}/batch_id=-1")
     writer = (stream_df.writeStream.outputMode(mode).foreachBatch(_upsert_batches(run.table))
               .option("checkpointLocation", run.checkpoint))
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
@@ -139,20 +142,20 @@ POOL_CONTACT_KEYS = ["application_no", "channel"]
 def pool_channel_firsts(stream: DataFrame, pool_keys: DataFrame) -> DataFrame:
     """First call and first visit of each pool account, as they stream in.
 
-    A stream-static join keeps only pool accounts, and a stateful
-    de-duplication keeps one row per (account, channel): the state is bounded
-    by the pool, and each micro-batch emits only accounts newly reached.
+    A stream-static join keeps only pool accounts, and a count per (account,
+    channel) is combined before the shuffle, so an account called over and over
+    sends one row per task. The state is bounded by the pool.
     """
     reached = stream.where(F.col("feedback_type").isin("Call", "Visit")).select(
         F.col("application_id").alias("application_no"), F.col("feedback_type").alias("channel"))
-    return reached.join(pool_keys.select("application_no"), "application_no", "inner").dropDuplicates(
-        POOL_CONTACT_KEYS)
+    return reached.join(pool_keys.select("application_no"), "application_no", "inner").groupBy(
+        *POOL_CONTACT_KEYS).agg(F.count(F.lit(1)).alias("contacts"))
 
 
 def run_pool_channel_firsts(spark: SparkSession, source: str, pool_keys: DataFrame, run: StreamRun,
                             once: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     stream = contact_log_stream(spark, source, max_files_per_trigger)
-    return _run(pool_channel_firsts(stream, pool_keys), "append", run, once)
+    return _run(pool_channel_firsts(stream, pool_keys), "update", run, once)
 
 
 def zone_coverage(pool_keys: DataFrame, reached: DataFrame) -> DataFrame:

@@ -4,10 +4,12 @@ import datetime as dt
 
 import pyspark.sql.functions as F
 
+from arrearscope.operators import audits, presentation
 from arrearscope.plans import daily, queries as q
 from arrearscope.plans.coverage import CoverageInputs
 from arrearscope.sources import merge, publish
 from arrearscope.sources.ingest import conform_contact_log
+from tests.builders import D, write_exports
 from tests.conftest import data_dir
 
 
@@ -47,8 +49,8 @@ def test_report_pack_round_trip_and_rerun(spark, tmp_path):
 def test_extracts_are_labelled_with_dashes(spark, tmp_path):
     run = CoverageInputs(spark, data_dir("odd"))
     paths = daily.publish_extracts(run, str(tmp_path))
-    back = spark.read.option("header", "true").csv(paths["low_call_extract"])
-    assert "Allocated Accounts" not in back.columns and "Call Intensity" in back.columns
+    back = spark.read.options(multiLine="true", **publish.CSV_OPTIONS).csv(paths["low_call_extract"])
+    assert set(back.columns) == {presentation.EXTRACT_LABELS[c] for c in run.low_call.columns} | {"report_month"}
     assert back.count() == run.low_call.count()
     assert back.where(F.col("Ptp Date").isNull()).count() == 0
     assert back.where(F.col("Ptp Date") == "-").count() == run.low_call.where(F.col("ptp_date").isNull()).count()
@@ -60,3 +62,52 @@ def test_daily_run_manifest(spark, tmp_path):
     assert manifest["account_table"] == run.account_table.count()
     assert manifest["low_visit_extract"] == run.low_visit.count()
     assert len(manifest) == 11
+
+
+def test_worklist_text_survives_publishing(spark, tmp_path):
+    # Made-up values that careless delimited writers alter.
+    rows = [("  Asha ", 12345678.5), ('say "hi", now', 10000000.0), ("two\nlines", 0.5), ("back\\slash", None)]
+    path = publish.publish_extract(spark.createDataFrame(rows, "customer_name string, opening_pos double"),
+                                   str(tmp_path), "worklist", "2025-11")
+    back = spark.read.options(multiLine="true", **publish.CSV_OPTIONS).csv(path)
+    assert {tuple(r)[:2] for r in back.select("Customer Name", "OpeningPos").collect()} == {
+        ("  Asha ", "12345678.5"), ('say "hi", now', "10000000.0"), ("two\nlines", "0.5"), ("back\\slash", "-")}
+
+
+def test_empty_rerun_replaces_its_partition_only(spark, tmp_path):
+    path, rows = str(tmp_path / "report"), spark.createDataFrame([(1,), (2,)], "n int")
+    for month in ("2025-10", "2025-11"):
+        publish.write_partition(rows, path, "report_month", month)
+    publish.write_partition(rows.where("n > 5"), path, "report_month", "2025-11")
+    assert publish.read_partition(spark, path, "report_month", "2025-11").count() == 0
+    assert publish.read_partition(spark, path, "report_month", "2025-10").count() == 2
+
+
+def test_all_paid_portfolio_publishes_a_full_manifest(spark, tmp_path):
+    day = D(2025, 11, 28)
+    base = write_exports(spark, str(tmp_path / "in"), {
+        "loan_accounts": [(1, day, "NB", 0, 100.0, 1, "C", "S", "East")],
+        "officer_allocation": [(1, 1, "Ann", None, 5, "K", "Field", None)]})
+    manifest = {r.dataset: r.rows for r in daily.daily_coverage_run(spark, base, str(tmp_path / "out")).collect()}
+    assert len(manifest) == 11 and manifest["account_table"] == 1
+    assert manifest["low_call_extract"] == manifest["low_visit_extract"] == 0
+
+
+def test_allocation_gaps_and_lost_officers(spark):
+    snapshot = spark.createDataFrame([(1, "East", 0), (2, None, 30), (3, "East", 0), (4, "East", 0)],
+                                     "application_no long, zone string, opening_bucket int")
+    status = spark.createDataFrame([(1, "Unpaid"), (2, "Unpaid"), (3, "Paid"), (4, "Unpaid")],
+                                   "application_no long, status string")
+    sheet = spark.createDataFrame([(4,)], "application_no long")
+    assert _rows(audits.allocation_gap_audit(status, snapshot, sheet)) == [("East", 0, 1), (None, 30, 1)]
+    pool = snapshot.selectExpr("application_no", "case when application_no < 4 then application_no end officer_emp_id",
+                               "'Ann' officer_name", "zone", "opening_bucket", "1.0D opening_pos")
+    staff = spark.createDataFrame([(1, "Resigned"), (1, None), (2, "Resigned")],
+                                  "employee_id long, employment_status string")
+    found = {r.application_no: r.reason for r in audits.reallocation_worklist(pool, staff).collect()}
+    assert found == {2: "resigned", 3: "not on roster", 4: "no officer id"}
+
+
+def test_empty_table_has_a_profile(spark):
+    empty = spark.createDataFrame([], "a int, b string")
+    assert _rows(audits.null_profile(empty, "t")) == [("t", "a", 0, 0, 0), ("t", "b", 0, 0, 0)]
