@@ -53,11 +53,11 @@ def disposition_shares(pool: DataFrame, bucket: int = 0, zones=REPORT_ZONES) ->
         is_largest = F.row_number().over(Window.orderBy(F.col(c).desc(), F.col("disposition").asc())) == 1
         shortfall = F.lit(100.0) - F.sum(c).over(everything)
         balanced = balanced.withColumn(c, F.when(is_largest, F.col(c) + shortfall).otherwise(F.col(c)))
-    totals = balanced.agg(*[F.sum(c).alias(c) for c in cols], F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 0)
-    detail = balanced.select("disposition", *cols, "total", F.lit(0).alias("_last"))
-    total_row = totals.select(F.lit("Total").alias("disposition"), *cols, F.lit(100.0).alias("total"),
-                              F.lit(1).alias("_last"))
-    out = detail.unionByName(total_row)
+    # Each outcome also counts towards the 'Total' row, so the pool is read once.
+    last = F.col("_last") == 1
+    out = balanced.withColumn("_last", F.explode(F.array(F.lit(0), F.lit(1)))).groupBy(
+        "_last", F.when(last, "Total").otherwise(F.col("disposition")).alias("disposition")).agg(
+        *[F.sum(c).alias(c) for c in cols], F.max(F.when(last, 100.0).otherwise(F.col("total"))).alias("total"))
     ordered = F.row_number().over(Window.orderBy("_last", "disposition")).cast("int")
     return out.select(
         "disposition", *[round_half_even(F.col(c), 2).alias(c) for c in cols + ["total"]],

@@ -53,3 +53,9 @@ def test_account_table_laws(spark):
         | ((F.col("status") == "Unpaid") & (F.col("field_allocation").isNull())))
     assert bad.count() == 0
     assert t.count() == q.ingest_loan_snapshot(spark, data_dir("odd")).count()
+
+
+def test_reports_read_the_accounts_once(spark):
+    for report in (q.report_zone, q.report_bucket_zone, q.report_disposition):
+        plan = _plan(report(spark, data_dir("sf0.01"))).split("Initial Plan")[-1]
+        assert plan.count("loan_accounts.parquet") == 1
