@@ -8,6 +8,7 @@ brings equal stretches together. Pieces whose anchor occurs once are left out.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +24,7 @@ from arrearscope.llm.windows import _BYTES, chunks, repeat_sketch, repeated, run
 #: Bytes of an anchor.
 ANCHOR = 16
 #: Shards per task; each is sorted on its own.
-SHARDS = 4
+SHARDS = 16
 
 
 def spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -137,7 +138,7 @@ def _seen_before(texts: DataFrame, size: int, tasks: int) -> DataFrame:
                 for name, value in zip(KINDS, (
                         number, None, None, ids[p.doc[own]].tobytes(), p.start[own].astype("<u4").tobytes(),
                         p.count[own].astype("<u1").tobytes(),
-                        p.data[spread(p.at[own], p.count[own] + size - 1)].tobytes())):
+                        zlib.compress(p.data[spread(p.at[own], p.count[own] + size - 1)], 1))):
                     rows[name].append(value)
             yield pa.RecordBatch.from_arrays([pa.array(rows[n], k) for n, k in KINDS.items()], list(KINDS))
             empty = pa.nulls(len(done), pa.binary())
@@ -162,7 +163,7 @@ def _seen_before(texts: DataFrame, size: int, tasks: int) -> DataFrame:
                     yield finish().rename_columns(["_id", "ranges"])
                     held = []
                 now = shard
-                held.append(row)
+                held.append((*row[:-1], zlib.decompress(row[-1])))
         if held:
             yield finish().rename_columns(["_id", "ranges"])
 
