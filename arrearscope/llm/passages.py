@@ -53,33 +53,50 @@ def later_copies(group: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.nda
     return order[ids > least], order[ids == least]
 
 
-def covered(starts: list[bytes] | None, size: int, total: int) -> np.ndarray:
+def covered(starts: bytes | None, size: int, total: int) -> np.ndarray:
     """Which of `total` units lie in a window of `size` that begins at one of `starts`."""
     edges = np.zeros(total + 1, np.int32)
-    at = np.unique(np.frombuffer(b"".join(starts or ()), "<u4"))
+    at = np.unique(np.frombuffer(starts or b"", "<u4"))
     edges[at] += 1
     edges[np.minimum(at + size, total)] -= 1
     return np.cumsum(edges[:total]) > 0
 
 
-PACKED = "bucket int, _id long, starts binary, hashes binary, ids binary, runs binary"
+FOUND = ["bucket", "starts", "ids", "runs"]
+PACKED = "bucket int, starts binary, ids binary, runs binary"
 
 
-def _packed(tasks: int, ids: np.ndarray, starts: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
-    """Windows as one row per bucket of hashes; ids, in order, as runs of equal ones."""
-    bucket = (hashes % np.uint64(tasks)).astype(np.int32)
+def packed(bucket: np.ndarray, ids: np.ndarray, starts: np.ndarray, hashes: np.ndarray | None = None) -> pa.RecordBatch:
+    """Windows as one row per bucket; ids, in order, as runs of equal ones. Without hashes, these are null."""
     order = np.lexsort((starts, ids, bucket))
-    cuts = np.searchsorted(bucket[order], np.arange(tasks + 1))
+    bucket, ids, starts = bucket[order], ids[order], starts[order]
+    cuts = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1))
     rows = []
-    for number, (a, b) in enumerate(zip(cuts, cuts[1:])):
-        if b > a:
-            own, runs = np.unique(ids[order[a:b]], return_counts=True)
-            rows.append((number, None, starts[order[a:b]].astype("<u4").tobytes(), hashes[order[a:b]].tobytes(),
-                         own.tobytes(), runs.astype("<u4").tobytes()))
-    columns = list(zip(*rows)) or [()] * 6
-    kinds = [pa.int32(), pa.int64(), *[pa.binary()] * 4]
-    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                      ["bucket", "_id", "starts", "hashes", "ids", "runs"])
+    for a, b in zip(cuts, cuts[1:]):
+        own, runs = np.unique(ids[a:b], return_counts=True)
+        rows.append((int(bucket[a]), starts[a:b].tobytes(), own.tobytes(), runs.astype("<u4").tobytes(),
+                     None if hashes is None else hashes[order[a:b]].tobytes()))
+    columns = list(zip(*rows)) or [()] * 5
+    return pa.RecordBatch.from_arrays(
+        [pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])], [*FOUND, "hashes"])
+
+
+def per_document(found: DataFrame, tasks: int, kind: str = "<u4") -> DataFrame:
+    """One row per document of packed windows: _id and all its starts, in order.
+
+    Any task may find windows of any document. Packed by a bucket of the id they
+    travel as few rows, instead of one per document and task.
+    """
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, starts = [], []
+        for batch in batches:
+            for s, i, n in zip(*(batch.column(c).to_pylist() for c in FOUND[1:])):
+                starts.append(np.frombuffer(s, kind))
+                ids.append(np.repeat(np.frombuffer(i, np.int64), np.frombuffer(n, "<u4")))
+        if ids:
+            yield by_document(np.concatenate(ids), np.concatenate(starts), kind)
+
+    return found.repartition(tasks, "bucket").mapInArrow(gather, "_id long, starts binary")
 
 
 def _seen_before(texts: DataFrame, size: int, tasks: int) -> DataFrame:
@@ -96,32 +113,30 @@ def _seen_before(texts: DataFrame, size: int, tasks: int) -> DataFrame:
             maybe = repeated(sketch.value, hashes)
             first, hashes = first[maybe], hashes[maybe]
             doc = words.doc[first]
-            starts = first - np.searchsorted(words.doc, np.arange(len(part)))[doc]
-            seen, kept = later_copies(hashes, ids[doc])
-            done = by_document(ids[doc[seen]], starts[seen])
-            empty = pa.nulls(len(done), pa.binary())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array((done.column(0).to_numpy() % tasks).astype(np.int32)), *done.columns, empty, empty, empty],
-                ["bucket", "_id", "starts", "hashes", "ids", "runs"])
-            yield _packed(tasks, ids[doc[kept]], starts[kept], hashes[kept])
+            starts = (first - np.searchsorted(words.doc, np.arange(len(part)))[doc]).astype("<u4")
+            owner = ids[doc]
+            seen, kept = later_copies(hashes, owner)
+            yield packed(owner[seen] % tasks, owner[seen], starts[seen])
+            yield packed((hashes[kept] % np.uint64(tasks)).astype(np.int64), owner[kept], starts[kept], hashes[kept])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Exact groups of equal windows over all chunks."""
         starts, hashes, owners = [], [], []
         for batch in batches:
-            yield batch.select(["_id", "starts"]).filter(batch.column("hashes").is_null())
+            yield batch.filter(batch.column("hashes").is_null()).select(FOUND)
             open_rows = batch.filter(batch.column("hashes").is_valid())
-            for s, h, i, n in zip(*(c.to_pylist() for c in open_rows.columns[2:])):
+            for s, i, n, h in zip(*(c.to_pylist() for c in open_rows.columns[1:])):
                 starts.append(np.frombuffer(s, "<u4"))
                 hashes.append(np.frombuffer(h, np.uint64))
                 owners.append(np.repeat(np.frombuffer(i, np.int64), np.frombuffer(n, "<u4")))
         if starts:
             owner = np.concatenate(owners)
             seen, _ = later_copies(np.concatenate(hashes), owner)
-            yield by_document(owner[seen], np.concatenate(starts)[seen])
+            yield packed(owner[seen] % tasks, owner[seen], np.concatenate(starts)[seen]).select(FOUND)
 
-    return texts.mapInArrow(candidates, PACKED).repartition(tasks, "bucket").mapInArrow(
-        compare, "_id long, starts binary")
+    found = texts.mapInArrow(candidates, PACKED + ", hashes binary").repartition(tasks, "bucket").mapInArrow(
+        compare, PACKED)
+    return per_document(found, tasks)
 
 
 def remove_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 13) -> DataFrame:
@@ -136,8 +151,7 @@ def remove_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     facts = ("n_words", "n_removed", "kept_text")
     others = [c for c in docs.columns if c != text and c not in facts]
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    seen = _seen_before(numbered(docs, doc_id, text), size, tasks).groupBy("_id").agg(
-        F.collect_list("starts").alias("_starts"))
+    seen = _seen_before(numbered(docs, doc_id, text), size, tasks).withColumnRenamed("starts", "_starts")
 
     @F.arrow_udf("struct<n_words:long,n_removed:long,kept_text:string>")
     def keep(texts: pa.Array, starts: pa.Array) -> pa.Array:

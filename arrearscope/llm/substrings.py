@@ -8,7 +8,6 @@ brings equal stretches together. Pieces whose anchor occurs once are left out.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrearscope.llm.passages import LAST, by_document, later_copies, numbered
+from arrearscope.llm.passages import FOUND, LAST, PACKED, later_copies, numbered, packed, per_document
 from arrearscope.llm.storage import documents
 from arrearscope.llm.suffixes import equal_windows, packed_symbols, suffix_order
 from arrearscope.llm.windows import _BYTES, chunks, repeat_sketch, repeated, run_hashes
@@ -70,8 +69,16 @@ class Pieces:
         self.hash = hashes[anchor[new]]
 
 
-KINDS = {"shard": pa.int32(), "_id": pa.int64(), "ranges": pa.binary(), "ids": pa.binary(), "starts": pa.binary(),
-         "counts": pa.binary(), "data": pa.binary()}
+KINDS = {"shard": pa.int32(), "starts": pa.binary(), "ids": pa.binary(), "runs": pa.binary(), "counts": pa.binary(),
+         "data": pa.binary()}
+
+
+def _squeezed(values: np.ndarray) -> bytes:
+    return pa.compress(values.tobytes(), codec="zstd", asbytes=True)
+
+
+def _restored(data: bytes, kind: type, count: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(data, count * np.dtype(kind).itemsize, "zstd", asbytes=True), kind)
 
 
 def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -118,7 +125,7 @@ def _seen_before(texts: DataFrame, size: int, tasks: int) -> DataFrame:
     """Per document, ranges of stretches that also start in a document with a smaller id."""
     sketch = repeat_sketch(texts, lambda part: Pieces(part, size).hash)
     shards = tasks * SHARDS
-    schema = "shard int, _id long, ranges binary, ids binary, starts binary, counts binary, data binary"
+    schema = "shard int, starts binary, ids binary, runs binary, counts binary, data binary"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Pieces by shard. Of equal pieces in a chunk only the smallest id's are still in question."""
@@ -128,7 +135,8 @@ def _seen_before(texts: DataFrame, size: int, tasks: int) -> DataFrame:
             body = run_hashes(_BYTES[p.data], p.at[maybe], p.at[maybe] + p.count[maybe] + size - 1)
             seen, kept = later_copies(body, ids[p.doc[maybe]])
             seen, kept = maybe[seen], maybe[kept]
-            done = by_document(ids[p.doc[seen]], _ranges(p.start[seen], p.start[seen] + p.count[seen]), "<u8")
+            owner = ids[p.doc[seen]]
+            done = packed(owner % tasks, owner, _ranges(p.start[seen], p.start[seen] + p.count[seen]))
             shard = (p.hash[kept] % np.uint64(shards)).astype(np.int32)
             order = np.argsort(shard, kind="stable")
             kept, cuts = kept[order], np.searchsorted(shard[order], np.arange(shards + 1))
@@ -136,39 +144,42 @@ def _seen_before(texts: DataFrame, size: int, tasks: int) -> DataFrame:
             for number in np.flatnonzero(np.diff(cuts)).tolist():
                 own = kept[cuts[number]:cuts[number + 1]]
                 for name, value in zip(KINDS, (
-                        number, None, None, ids[p.doc[own]].tobytes(), p.start[own].astype("<u4").tobytes(),
+                        number, p.start[own].astype("<u4").tobytes(), _squeezed(np.diff(ids[p.doc[own]], prepend=0)), None,
                         p.count[own].astype("<u1").tobytes(),
-                        zlib.compress(p.data[spread(p.at[own], p.count[own] + size - 1)], 1))):
+                        _squeezed(p.data[spread(p.at[own], p.count[own] + size - 1)]))):
                     rows[name].append(value)
             yield pa.RecordBatch.from_arrays([pa.array(rows[n], k) for n, k in KINDS.items()], list(KINDS))
             empty = pa.nulls(len(done), pa.binary())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array((done.column(0).to_numpy() % shards).astype(np.int32)), *done.columns, *[empty] * 4],
-                list(KINDS))
+            yield pa.RecordBatch.from_arrays([*done.columns[:len(FOUND)], empty, empty], list(KINDS))
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Shards follow one another, so a task holds one at a time."""
-        now, held = None, []
+        now, held, found = None, [], []
 
-        def finish() -> pa.RecordBatch:
-            ids, starts, counts, data = (np.concatenate([np.frombuffer(h[i], kind) for h in held])
-                                         for i, kind in enumerate((np.int64, "<u4", "<u1", np.uint8)))
-            return by_document(*_repeats(ids, starts.astype(np.int64), counts.astype(np.int64), data, size), "<u8")
+        def finish() -> None:
+            starts, ids, counts, data = (np.concatenate(column) for column in zip(*held))
+            held.clear()
+            found.append(_repeats(ids, starts.astype(np.int64), counts, data, size))
 
         for batch in batches:
-            yield batch.filter(batch.column("ids").is_null()).select(["_id", "ranges"])
-            for shard, *row in zip(*(c.to_pylist() for c in batch.filter(batch.column("ids").is_valid()).select(
-                    ["shard", "ids", "starts", "counts", "data"]).columns)):
+            yield batch.filter(batch.column("data").is_null()).select(list(KINDS)[:len(FOUND)]).rename_columns(FOUND)
+            for shard, starts, ids, _, counts, data in zip(*(
+                    c.to_pylist() for c in batch.filter(batch.column("data").is_valid()).columns)):
                 if shard != now and held:
-                    yield finish().rename_columns(["_id", "ranges"])
-                    held = []
+                    finish()
                 now = shard
-                held.append((*row[:-1], zlib.decompress(row[-1])))
+                counts = np.frombuffer(counts, "<u1").astype(np.int64)
+                held.append((np.frombuffer(starts, "<u4"), np.cumsum(_restored(ids, np.int64, len(counts))), counts,
+                             _restored(data, np.uint8, int(counts.sum()) + len(counts) * (size - 1))))
         if held:
-            yield finish().rename_columns(["_id", "ranges"])
+            finish()
+        if found:
+            ids, ranges = (np.concatenate(column) for column in zip(*found))
+            yield packed(ids % tasks, ids, ranges).select(FOUND)
 
-    return texts.mapInArrow(cut, schema).repartition(tasks, "shard").sortWithinPartitions("shard").mapInArrow(
-        sort, "_id long, ranges binary")
+    found = texts.mapInArrow(cut, schema).repartition(tasks, "shard").sortWithinPartitions("shard").mapInArrow(
+        sort, PACKED)
+    return per_document(found, tasks, "<u8")
 
 
 def remove_substrings(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 50) -> DataFrame:
@@ -185,8 +196,7 @@ def remove_substrings(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     facts = ("n_bytes", "n_removed", "n_spans", "kept_bytes")
     others = [c for c in docs.columns if c != text and c not in facts]
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    seen = _seen_before(numbered(docs, doc_id, text), size, tasks).groupBy("_id").agg(
-        F.collect_list("ranges").alias("_ranges"))
+    seen = _seen_before(numbered(docs, doc_id, text), size, tasks).withColumnRenamed("starts", "_ranges")
     kind = pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()),
                       ("kept_bytes", pa.binary())])
 
@@ -195,7 +205,7 @@ def remove_substrings(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         out = []
         for body, ranges in zip(texts.to_pylist(), found.to_pylist()):
             raw = np.frombuffer((body or "").encode(), np.uint8)
-            at = np.frombuffer(b"".join(ranges or ()), "<u8")
+            at = np.frombuffer(ranges or b"", "<u8")
             left, right = (at >> np.uint64(32)).astype(np.int64), (at & np.uint64(0xFFFFFFFF)).astype(np.int64)
             edges = np.bincount(left, minlength=len(raw) + 1) - np.bincount(right + size - 1, minlength=len(raw) + 1)
             gone = np.cumsum(edges[:len(raw)]) > 0
