@@ -11,7 +11,7 @@ import functools
 import os
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from math import ceil
 
 import numpy as np
@@ -24,6 +24,8 @@ from arrearscope.llm.storage import documents, written
 
 #: Text chunks whose tokens a worker remembers; beyond it, it starts afresh.
 REMEMBERED = 600_000
+#: Characters of text whose unknown chunks are encoded together.
+PORTION = 1 << 20
 #: Ranks within a length are counted in this many parts, so that a common length fits many tasks.
 PARTS = 64
 
@@ -148,18 +150,30 @@ class ChunkEncoder(dict):
         self.encoder = Tokenizer.from_file(tokenizer_file)
         self.chunks = re.compile(r"(?= \S)").split
 
-    def __missing__(self, chunk: str) -> bytes:
-        self[chunk] = ids = np.array(self.encoder.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
-        return ids
-
-    def encode(self, text: str) -> bytes:
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """Token ids of each text in turn, as packed numbers; null texts have none."""
+        held, size = [], 0
+        for text in texts:
+            held.append(self.chunks(text) if text else [])
+            size += len(text or "")
+            if size >= PORTION:
+                yield from self._ids(held)
+                held, size = [], 0
+        yield from self._ids(held)
+
+    def _ids(self, texts: list[list[str]]) -> list[bytes]:
         if len(self) > REMEMBERED:
             self.clear()
-        return b"".join(map(self.__getitem__, self.chunks(text))) if text else b""
+        new = list(set().union(*texts).difference(self))
+        for chunk, found in zip(new, self.encoder.encode_batch_fast(new, add_special_tokens=False)):
+            self[chunk] = np.array(found.ids, "<u4").tobytes()
+        return [b"".join(map(self.__getitem__, chunks)) for chunks in texts]
 
 
 @functools.lru_cache(maxsize=1)
 def _encoder(tokenizer_file: str) -> ChunkEncoder:
+    # A task has one core; the library would start a thread for each of the machine's.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return ChunkEncoder(tokenizer_file)
 
 
@@ -175,8 +189,8 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, doc_id: str, text: str,
         encoder, last = _encoder(tokenizer_file), np.array([end], "<u4").tobytes()
         for batch in batches:
             owner, rows = [], []
-            for i, text in enumerate(batch.column(1).to_pylist()):
-                ids = encoder.encode(text or "") + last
+            for i, ids in enumerate(encoder.encode(batch.column(1).to_pylist())):
+                ids += last
                 size, at, piece = len(ids) // 4, 0, 0
                 while at < size:
                     stop = at + ((size - at) % capacity or capacity)
