@@ -24,6 +24,8 @@ from arrearscope.llm.windows import _BYTES, chunks, repeat_sketch, repeated, run
 ANCHOR = 16
 #: Shards per task; each is sorted on its own.
 SHARDS = 16
+#: Bytes of pieces a task collects before it compresses and sends them, shard by shard.
+COLLECTED = 48 << 20
 
 
 def spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -129,6 +131,19 @@ def _seen_before(texts: DataFrame, size: int, tasks: int) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Pieces by shard. Of equal pieces in a chunk only the smallest id's are still in question."""
+        waiting: dict[int, list[tuple[np.ndarray, ...]]] = {}
+        collected = 0
+
+        def send() -> pa.RecordBatch:
+            rows = []
+            for number, parts in waiting.items():
+                starts, owners, counts, data = map(np.concatenate, zip(*parts))
+                rows.append((number, starts.astype("<u4").tobytes(), _squeezed(np.diff(owners, prepend=0)), None,
+                             counts.astype("<u1").tobytes(), _squeezed(data)))
+            waiting.clear()
+            columns = list(zip(*rows)) or [()] * len(KINDS)
+            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, KINDS.values())], list(KINDS))
+
         for ids, part in chunks(batches):
             p = Pieces(part, size)
             maybe = np.flatnonzero(repeated(sketch.value, p.hash))
@@ -140,17 +155,17 @@ def _seen_before(texts: DataFrame, size: int, tasks: int) -> DataFrame:
             shard = (p.hash[kept] % np.uint64(shards)).astype(np.int32)
             order = np.argsort(shard, kind="stable")
             kept, cuts = kept[order], np.searchsorted(shard[order], np.arange(shards + 1))
-            rows = {name: [] for name in KINDS}
             for number in np.flatnonzero(np.diff(cuts)).tolist():
                 own = kept[cuts[number]:cuts[number + 1]]
-                for name, value in zip(KINDS, (
-                        number, p.start[own].astype("<u4").tobytes(), _squeezed(np.diff(ids[p.doc[own]], prepend=0)), None,
-                        p.count[own].astype("<u1").tobytes(),
-                        _squeezed(p.data[spread(p.at[own], p.count[own] + size - 1)]))):
-                    rows[name].append(value)
-            yield pa.RecordBatch.from_arrays([pa.array(rows[n], k) for n, k in KINDS.items()], list(KINDS))
+                data = p.data[spread(p.at[own], p.count[own] + size - 1)]
+                waiting.setdefault(number, []).append((p.start[own], ids[p.doc[own]], p.count[own], data))
+                collected += len(data)
+            if collected >= COLLECTED:
+                yield send()
+                collected = 0
             empty = pa.nulls(len(done), pa.binary())
             yield pa.RecordBatch.from_arrays([*done.columns[:len(FOUND)], empty, empty], list(KINDS))
+        yield send()
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Shards follow one another, so a task holds one at a time."""
