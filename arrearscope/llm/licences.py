@@ -1,13 +1,17 @@
 """Licence recognition from sentences.
 
-Texts are cut into sentences, each sentence is normalised and looked up among
-the known licence sentences, and the sequence of identifiers found in a document
-is matched against ordered rules, one or more per licence.
+Texts are normalised, the known licence sentences are looked up in them, and the
+sequence of identifiers found in a document is matched against ordered rules,
+one or more per licence. A sentence may be wrapped over several lines, and a line
+may hold a whole sentence without a final point.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrearscope.llm.storage import documents
@@ -52,25 +56,37 @@ RULES: list[tuple[str, tuple[str, ...], tuple[str, ...]]] = [
         "following disclaimer.")),
     ("Unlicense", (), ("This is free and unencumbered software released into the public domain.",)),
 ]
-#: Ends of sentences; a point inside a version number is none.
-ENDS = r"(?<=[.!?:;])\s+|[\r\n]+"
+#: Ends of sentences: a mark before white space, which a version number has not, or an empty line.
+ENDS = re.compile(r"(?<=[.!?:;])\s+|[\r\n][^\S\r\n]*[\r\n]\s*")
+#: What stands between words in a normalised text: the end of a sentence, that of a line, or anything else.
+END, LINE, BLANK = "\n", "\r", " "
+BETWEEN = re.compile(r"[\W_]+")
+
 
+def _normal(text: str) -> str:
+    """Lower-case words and numbers with one END, LINE or BLANK between them, an END before and after."""
+    def mark(found: re.Match) -> str:
+        gap = found[0]
+        return END if END in gap else LINE if LINE in gap else BLANK
 
-def _normal(sentence: Column) -> Column:
-    """Lower-case words and numbers with single blanks."""
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+    lines = ENDS.sub("\0", text.lower().replace("\r\n", "\n")).replace("\n", LINE).replace("\0", END)
+    return END + BETWEEN.sub(mark, lines).strip() + END
 
 
-def _known(spark: SparkSession) -> tuple[DataFrame, list[tuple[str, str]]]:
-    """(sentence, sentence_id), and per rule its licence and its ids between commas."""
+def _known() -> tuple[dict[str, int], list[tuple[str, str]]]:
+    """Ids of the normalised sentences, and per rule its licence and its ids between commas."""
     ids: dict[str, int] = {}
     rules = []
     for licence, versions, sentences in RULES:
         for version in versions or ("",):
-            own = [ids.setdefault(s.replace("{v}", version), len(ids) + 1) for s in sentences]
+            own = [ids.setdefault(_normal(s.replace("{v}", version)), len(ids) + 1) for s in sentences]
             rules.append((licence.replace("{v}", version), "," + ",".join(map(str, own)) + ","))
-    table = spark.createDataFrame(list(ids.items()), "text string, sentence_id int")
-    return table.select(_normal(F.col("text")).alias("sentence"), "sentence_id").dropDuplicates(["sentence"]), rules
+    return ids, rules
+
+
+def _pattern(sentence: str) -> str:
+    """Finds a normalised sentence from the start to the end of a line or sentence, wrapped anywhere."""
+    return f"[{END}{LINE}]{sentence.strip().replace(BLANK, f'[{BLANK}{LINE}]')}(?=[{END}{LINE}])"
 
 
 def find_licences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -80,11 +96,21 @@ def find_licences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     sentences of a document; other text may stand between them. Null, empty and
     plain texts give no row. Rows that repeat an id are judged as one document.
     """
-    known, rules = _known(docs.sparkSession)
-    sentences = docs.select(doc_id, F.posexplode(F.split(F.col(text), ENDS)).alias("_at", "_sentence"))
-    found = sentences.select(doc_id, "_at", _normal(F.col("_sentence")).alias("sentence")).join(
-        F.broadcast(known), "sentence")  # the rules' own sentences: fixed in size
-    ordered = found.groupBy(doc_id).agg(F.sort_array(F.collect_list(F.struct("_at", "sentence_id"))).alias("_found"))
+    known, rules = _known()
+    patterns = [(number, re.compile(_pattern(sentence))) for sentence, number in known.items()]
+    some = re.compile("|".join(_pattern(sentence) for sentence in known))
+
+    @F.arrow_udf("array<struct<_at:int,sentence_id:int>>")
+    def stated(texts: pa.Array) -> pa.Array:
+        out = []
+        for text in texts:
+            body = _normal(text.as_py() or "")
+            out.append([{"_at": found.start(), "sentence_id": number} for number, pattern in patterns
+                        for found in pattern.finditer(body)] if some.search(body) else [])
+        return pa.array(out, pa.list_(pa.struct([("_at", pa.int32()), ("sentence_id", pa.int32())])))
+
+    found = docs.select(doc_id, F.explode(stated(text)).alias("_one"))
+    ordered = found.groupBy(doc_id).agg(F.sort_array(F.collect_list("_one")).alias("_found"))
     ids = F.transform("_found", lambda x: x["sentence_id"])
     chain = F.concat(F.lit(","), F.array_join(ids.cast("array<string>"), ","), F.lit(","))
     table = F.array(*[F.struct(F.lit(name).alias("name"), F.lit(rule).alias("rule")) for name, rule in rules])

@@ -8,6 +8,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 import zlib
 from collections import defaultdict
 
@@ -16,7 +17,7 @@ import pytest
 
 from arrearscope.llm import suffixes
 from arrearscope.llm.exact import mark_copies
-from arrearscope.llm.licences import find_licences
+from arrearscope.llm.licences import RULES, find_licences
 from arrearscope.llm.mixing import mix_sources, take_mix
 from arrearscope.llm.outliers import reject_outliers, text_statistics
 from arrearscope.llm.packing import pack_documents, pack_lengths
@@ -185,6 +186,17 @@ def test_licences(spark):
     assert by_id(find_licences(docs), "licences") == {1: (["Apache-2.0"],), 2: (["CC-BY-NC-4.0", "GPL-3"],)}
 
 
+def test_licences_in_wrapped_texts(spark):
+    texts = [(licence.replace("{v}", v), " ".join(sentences).replace("{v}", v))
+             for licence, versions, sentences in RULES for v in versions or ("",)]
+    wrapped = [(name, between.join(textwrap.wrap(text, width)))
+               for name, text in texts for width, between in ((80, "\n"), (30, "\r\n"), (60, "\n * "))]
+    # A line may also hold the sentence alone, between others without a final point.
+    wrapped += [(name, f"Some title\n{text}\nmore prose") for name, text in texts]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(wrapped)], "doc_id long, text string")
+    assert by_id(find_licences(docs), "licences") == {i: ([name],) for i, (name, _) in enumerate(wrapped)}
+
+
 def test_page_text(spark):
     pages = [
         (1, "https://a.example/x/1", "<nav>Menu</nav><article><h1>A &amp; B</h1><p>one\n two<p class='ad'>buy</article>"),
