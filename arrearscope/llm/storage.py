@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arrearscope.session import run_folder
@@ -36,3 +36,27 @@ def join_salted(rows: DataFrame, groups: DataFrame, key: str, spread: Column, sa
     dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(salts)).cast("int"))
     copies = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return dealt.join(copies, [key, "_salt"], "left").drop("_salt")
+
+
+def _is_scan(docs: DataFrame) -> bool:
+    """Whether `docs` is a file table, or some of its columns or rows, so that no row is repeated."""
+    plan = docs._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.children().head()
+    return plan.getClass().getSimpleName() == "LogicalRelation"
+
+
+def numbered_rows(docs: DataFrame) -> DataFrame:
+    """`docs` with _number, a number of its own for each row, the same whenever it is read.
+
+    It is the row's place in the files, so texts that lie in files are not
+    written again; other tables are written first.
+    """
+    columns = docs.columns
+    if not _is_scan(docs):
+        docs = written(docs, "numbered-rows")
+    placed = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_at"))
+    files = written(placed.select("_file").distinct().select(
+        "_file", F.row_number().over(Window.orderBy("_file")).cast("long").alias("_part")), "numbered-files")
+    return placed.join(F.broadcast(files), "_file").select(
+        *columns, (F.shiftleft("_part", 40) + F.col("_at")).alias("_number"))

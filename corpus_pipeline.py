@@ -12,37 +12,39 @@ from arrearscope.llm.mixing import take_mix
 from arrearscope.llm.outliers import reject_outliers
 from arrearscope.llm.packing import pack_documents
 from arrearscope.llm.similar import group_similar
-from arrearscope.llm.storage import documents, written
+from arrearscope.llm.storage import documents, numbered_rows, written
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """`docs` without the ids of `dropped`.
+def _without(numbered: DataFrame, dropped: DataFrame) -> DataFrame:
+    """`numbered` without the rows of `dropped`, and without the numbers.
 
-    The ids are written first: Spark then knows their size, and sends them to the
-    documents where they are few, instead of moving all texts.
+    The row numbers are written first: Spark then knows their size, and sends them
+    to the documents where they are few, instead of moving all texts.
     """
-    gone = written(dropped.select(F.col("doc_id").alias("_gone")).distinct(), "dropped-documents")
-    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("_gone")), "left_anti")
+    return numbered.join(written(dropped.select("_number"), "dropped-rows"), "_number", "left_anti").drop("_number")
 
 
 def quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that pass the base rules and are no outliers of their language and source."""
-    judged = reject_outliers(docs.select("doc_id", "text", "lang", "source"))
-    return _without(docs, judged.where("not kept"))
+    rows = numbered_rows(docs)
+    return _without(rows, reject_outliers(rows.select("_number", "text", "lang", "source")).where("not kept"))
 
 
 def exact_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of each group of equal texts, and one row where a document is repeated."""
-    copies = written(mark_copies(docs.select("doc_id", "text")).where("not kept").select("doc_id", "keep_id"), "copies")
-    twice = copies.where("doc_id <=> keep_id").select(F.col("doc_id").alias("_twice")).distinct()
-    again = docs.join(twice, F.col("doc_id").eqNullSafe(F.col("_twice")), "left_semi").dropDuplicates(["doc_id"])
-    return _without(docs, copies).unionByName(again)
+    """One document of each group of equal texts."""
+    rows = numbered_rows(docs)
+    return _without(rows, mark_copies(rows.select("_number", "doc_id", "text")).where("not kept"))
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of similar texts."""
-    groups = group_similar(docs.select("doc_id", "text"))
-    return _without(docs, groups.where("not doc_id <=> component_id"))
+    """One document, that with the smallest id (null last), of each group of similar texts."""
+    rows = numbered_rows(docs)
+    groups = written(group_similar(rows.select("_number", "text"), "_number"), "similar-rows")
+    shared = written(groups.where("_number != component_id").select("component_id").distinct(), "shared-components")
+    members = groups.join(shared, "component_id").join(rows.select("_number", "doc_id"), "_number")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_number")
+    kept = members.groupBy("component_id").agg(F.min(order).getField("_number").alias("_number"))
+    return _without(rows, members.join(kept, "_number", "left_anti"))
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

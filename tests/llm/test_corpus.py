@@ -15,6 +15,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from arrearscope.llm import suffixes
 from arrearscope.llm.exact import mark_copies
 from arrearscope.llm.licences import RULES, find_licences
@@ -209,6 +210,23 @@ def test_page_text(spark):
                      5: ("alone", 5)}
 
 
+def test_stages_decide_by_row(spark):
+    pick = random.Random(4)
+    prose = [" ".join(pick.choices(["rain", "falls", "on", "quiet", "hills", "today", "again", "we", "wait"], k=80))
+             for _ in range(6)]
+    a, b, c, d, e, f = prose
+    for ids in ([None] * 6, [7] * 6):
+        def left(stage, *texts):
+            rows = [(i, text, "en", "a", 1, "x") for i, text in zip(ids, texts)]
+            return sorted(r.text for r in stage(spark, spark.createDataFrame(rows, SCHEMA), "").collect())
+
+        assert left(corpus_pipeline.quality, a, "too short", b, c) == sorted([a, b, c])
+        assert left(corpus_pipeline.exact_copies, a, b, a, c, b, d) == sorted([a, b, c, d])
+        near = left(corpus_pipeline.near_copies, a, b, a + " end", c, d, b + " end")
+        assert len(near) == 4 and {text.removesuffix(" end") for text in near} == {a, b, c, d}
+        assert left(corpus_pipeline.source_mix, a, b, e, f) == sorted([a, b, e, f])
+
+
 @pytest.mark.parametrize("operator", [remove_passages, remove_substrings, mark_copies, group_similar, reject_outliers,
                                       mix_sources, find_licences])
 def test_empty_table(spark, operator):
