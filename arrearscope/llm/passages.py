@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrearscope.llm.storage import documents
+from arrearscope.llm.storage import documents, numbered_rows
 from arrearscope.llm.windows import Words, chunks, repeat_sketch, repeated
 
 LAST = (1 << 63) - 1
@@ -25,20 +25,21 @@ CELLS = 29
 SPLIT = re.compile(r"[\x20\x09-\x0D]+").split
 
 
-def numbered(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """_id, a null id as the largest, and _text."""
-    return docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(LAST)).alias("_id"), F.col(text).alias("_text"))
+def numbered(docs: DataFrame, doc_id: str, text: str, *others: str) -> DataFrame:
+    """_id, a null id as the largest, _text and `others`."""
+    return docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(LAST)).alias("_id"), F.col(text).alias("_text"),
+                       *others)
 
 
-def by_document(ids: np.ndarray, starts: np.ndarray, kind: str = "<u4") -> pa.RecordBatch:
-    """One row per document: _id and its window starts as packed numbers."""
-    order = np.lexsort((starts, ids))
-    ids, raw, size = ids[order], starts[order].astype(kind).tobytes(), np.dtype(kind).itemsize
-    first = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]][:len(ids)])
-    ends = np.r_[first[1:], len(ids)]
+def by_document(rows: np.ndarray, starts: np.ndarray, kind: str = "<u4") -> pa.RecordBatch:
+    """One row per document: _number and its window starts as packed numbers."""
+    order = np.lexsort((starts, rows))
+    rows, raw, size = rows[order], starts[order].astype(kind).tobytes(), np.dtype(kind).itemsize
+    first = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]][:len(rows)])
+    ends = np.r_[first[1:], len(rows)]
     return pa.RecordBatch.from_arrays(
-        [pa.array(ids[first]), pa.array([raw[size * a:size * b] for a, b in zip(first, ends)], pa.binary())],
-        ["_id", "starts"])
+        [pa.array(rows[first]), pa.array([raw[size * a:size * b] for a, b in zip(first, ends)], pa.binary())],
+        ["_number", "starts"])
 
 
 def later_copies(group: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -62,41 +63,46 @@ def covered(starts: bytes | None, size: int, total: int) -> np.ndarray:
     return np.cumsum(edges[:total]) > 0
 
 
-FOUND = ["bucket", "starts", "ids", "runs"]
-PACKED = "bucket int, starts binary, ids binary, runs binary"
+FOUND = ["bucket", "starts", "rows", "runs"]
+PACKED = "bucket int, starts binary, rows binary, runs binary"
 
 
-def packed(bucket: np.ndarray, ids: np.ndarray, starts: np.ndarray, hashes: np.ndarray | None = None) -> pa.RecordBatch:
-    """Windows as one row per bucket; ids, in order, as runs of equal ones. Without hashes, these are null."""
-    order = np.lexsort((starts, ids, bucket))
-    bucket, ids, starts = bucket[order], ids[order], starts[order]
+def packed(bucket: np.ndarray, rows: np.ndarray, starts: np.ndarray, ids: np.ndarray | None = None,
+           hashes: np.ndarray | None = None) -> pa.RecordBatch:
+    """Windows as one row per bucket; row numbers, in order, as runs of equal ones.
+
+    Windows still in question also have the id of each run and their hashes; for others both are null.
+    """
+    order = np.lexsort((starts, rows, bucket))
+    bucket, rows, starts = bucket[order], rows[order], starts[order]
     cuts = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1))
-    rows = []
+    out = []
     for a, b in zip(cuts, cuts[1:]):
-        own, runs = np.unique(ids[a:b], return_counts=True)
-        rows.append((int(bucket[a]), starts[a:b].tobytes(), own.tobytes(), runs.astype("<u4").tobytes(),
-                     None if hashes is None else hashes[order[a:b]].tobytes()))
-    columns = list(zip(*rows)) or [()] * 5
+        own, first, runs = np.unique(rows[a:b], return_index=True, return_counts=True)
+        out.append((int(bucket[a]), starts[a:b].tobytes(), own.tobytes(), runs.astype("<u4").tobytes(),
+                    None if ids is None else ids[order[a:b][first]].tobytes(),
+                    None if hashes is None else hashes[order[a:b]].tobytes()))
+    columns = list(zip(*out)) or [()] * 6
     return pa.RecordBatch.from_arrays(
-        [pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])], [*FOUND, "hashes"])
+        [pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])], [*FOUND, "ids", "hashes"])
 
 
 def per_document(found: DataFrame, tasks: int, kind: str = "<u4") -> DataFrame:
-    """One row per document of packed windows: _id and all its starts, in order.
+    """One row per document of packed windows: _number and all its starts, in order.
 
-    Any task may find windows of any document. Packed by a bucket of the id they
+    Any task may find windows of any document. Packed by a bucket of the number they
     travel as few rows, instead of one per document and task.
     """
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, starts = [], []
+        rows, starts = [], []
         for batch in batches:
-            for s, i, n in zip(*(batch.column(c).to_pylist() for c in FOUND[1:])):
+            for s, r, n in zip(*(batch.column(c).to_pylist() for c in FOUND[1:])):
                 starts.append(np.frombuffer(s, kind))
-                ids.append(np.repeat(np.frombuffer(i, np.int64), np.frombuffer(n, "<u4")))
-        if ids:
-            yield by_document(np.concatenate(ids), np.concatenate(starts), kind)
+                rows.append(np.repeat(np.frombuffer(r, np.int64), np.frombuffer(n, "<u4")))
+        if rows:
+            yield by_document(np.concatenate(rows), np.concatenate(starts), kind)
 
-    return found.repartition(tasks, "bucket").mapInArrow(gather, "_id long, starts binary")
+    return found.repartition(tasks, "bucket").mapInArrow(gather, "_number long, starts binary")
 
 
 def _seen_before(texts: DataFrame, size: int, tasks: int) -> DataFrame:
@@ -107,35 +113,37 @@ def _seen_before(texts: DataFrame, size: int, tasks: int) -> DataFrame:
         """Windows that may repeat. Of equal ones in a chunk only the smallest id's are
         still in question, so a passage that a third of all documents share travels
         once per chunk; the others go along as found."""
-        for ids, part in chunks(batches):
+        for ids, rows, part in chunks(batches):
             words = Words(part)
             first, hashes = words.windows(size)
             maybe = repeated(sketch.value, hashes)
             first, hashes = first[maybe], hashes[maybe]
             doc = words.doc[first]
             starts = (first - np.searchsorted(words.doc, np.arange(len(part)))[doc]).astype("<u4")
-            owner = ids[doc]
+            owner, row = ids[doc], rows[doc]
             seen, kept = later_copies(hashes, owner)
-            yield packed(owner[seen] % tasks, owner[seen], starts[seen])
-            yield packed((hashes[kept] % np.uint64(tasks)).astype(np.int64), owner[kept], starts[kept], hashes[kept])
+            yield packed(row[seen] % tasks, row[seen], starts[seen])
+            yield packed((hashes[kept] % np.uint64(tasks)).astype(np.int64), row[kept], starts[kept], owner[kept],
+                         hashes[kept])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Exact groups of equal windows over all chunks."""
-        starts, hashes, owners = [], [], []
+        starts, hashes, owners, rows = [], [], [], []
         for batch in batches:
             yield batch.filter(batch.column("hashes").is_null()).select(FOUND)
             open_rows = batch.filter(batch.column("hashes").is_valid())
-            for s, i, n, h in zip(*(c.to_pylist() for c in open_rows.columns[1:])):
+            for s, r, n, i, h in zip(*(c.to_pylist() for c in open_rows.columns[1:])):
                 starts.append(np.frombuffer(s, "<u4"))
                 hashes.append(np.frombuffer(h, np.uint64))
-                owners.append(np.repeat(np.frombuffer(i, np.int64), np.frombuffer(n, "<u4")))
+                for numbers, column in ((i, owners), (r, rows)):
+                    column.append(np.repeat(np.frombuffer(numbers, np.int64), np.frombuffer(n, "<u4")))
         if starts:
-            owner = np.concatenate(owners)
-            seen, _ = later_copies(np.concatenate(hashes), owner)
-            yield packed(owner[seen] % tasks, owner[seen], np.concatenate(starts)[seen]).select(FOUND)
+            seen, _ = later_copies(np.concatenate(hashes), np.concatenate(owners))
+            row = np.concatenate(rows)[seen]
+            yield packed(row % tasks, row, np.concatenate(starts)[seen]).select(FOUND)
 
-    found = texts.mapInArrow(candidates, PACKED + ", hashes binary").repartition(tasks, "bucket").mapInArrow(
-        compare, PACKED)
+    found = texts.mapInArrow(candidates, PACKED + ", ids binary, hashes binary").repartition(
+        tasks, "bucket").mapInArrow(compare, PACKED)
     return per_document(found, tasks)
 
 
@@ -151,7 +159,8 @@ def remove_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     facts = ("n_words", "n_removed", "kept_text")
     others = [c for c in docs.columns if c != text and c not in facts]
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    seen = _seen_before(numbered(docs, doc_id, text), size, tasks).withColumnRenamed("starts", "_starts")
+    rows = numbered_rows(docs)
+    seen = _seen_before(numbered(rows, doc_id, text, "_number"), size, tasks).withColumnRenamed("starts", "_starts")
 
     @F.arrow_udf("struct<n_words:long,n_removed:long,kept_text:string>")
     def keep(texts: pa.Array, starts: pa.Array) -> pa.Array:
@@ -164,8 +173,7 @@ def remove_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         return pa.array(out, pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()),
                                         ("kept_text", pa.string())]))
 
-    rows = docs.withColumn("_id", F.coalesce(F.col(doc_id).cast("long"), F.lit(LAST)))
-    return rows.join(seen, "_id", "left").select(*others, keep(text, "_starts").alias("_k")).select(*others, "_k.*")
+    return rows.join(seen, "_number", "left").select(*others, keep(text, "_starts").alias("_k")).select(*others, "_k.*")
 
 
 def new_passages(spark: SparkSession, base_dir: str) -> DataFrame:

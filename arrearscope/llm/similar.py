@@ -138,7 +138,7 @@ def group_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", s
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Set sizes; a digest for sets that may have partners, and the set once per chunk."""
-        for ids, part in chunks(batches):
+        for ids, _, part in chunks(batches):
             doc, hashes = shingle_sets(part, size)
             maybe = repeated(sketch.value, hashes)
             counts = np.bincount(doc, minlength=len(part))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrearscope.llm.passages import FOUND, LAST, PACKED, later_copies, numbered, packed, per_document
-from arrearscope.llm.storage import documents
+from arrearscope.llm.storage import documents, numbered_rows
 from arrearscope.llm.suffixes import equal_windows, packed_symbols, suffix_order
 from arrearscope.llm.windows import _BYTES, chunks, repeat_sketch, repeated, run_hashes
 
@@ -71,8 +71,8 @@ class Pieces:
         self.hash = hashes[anchor[new]]
 
 
-KINDS = {"shard": pa.int32(), "starts": pa.binary(), "ids": pa.binary(), "runs": pa.binary(), "counts": pa.binary(),
-         "data": pa.binary()}
+KINDS = {"shard": pa.int32(), "starts": pa.binary(), "rows": pa.binary(), "runs": pa.binary(), "ids": pa.binary(),
+         "counts": pa.binary(), "data": pa.binary()}
 
 
 def _squeezed(values: np.ndarray) -> bytes:
@@ -87,9 +87,9 @@ def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return starts.astype(np.uint64) << np.uint64(32) | ends.astype(np.uint64)
 
 
-def _repeats(ids: np.ndarray, starts: np.ndarray, counts: np.ndarray, data: np.ndarray,
+def _repeats(ids: np.ndarray, rows: np.ndarray, starts: np.ndarray, counts: np.ndarray, data: np.ndarray,
              size: int) -> tuple[np.ndarray, np.ndarray]:
-    """(id, range) of stretches that also occur under a smaller id, among the pieces of a shard."""
+    """(row, range) of stretches that also occur under a smaller id, among the pieces of a shard."""
     lengths = counts + size - 1
     at = np.cumsum(lengths) - lengths
     _, first, same = np.unique(run_hashes(_BYTES[data], at, at + lengths), return_index=True, return_inverse=True)
@@ -120,14 +120,14 @@ def _repeats(ids: np.ndarray, starts: np.ndarray, counts: np.ndarray, data: np.n
     apart[spread(begins, counts)] = flags
     left, right = runs(apart)
     of = np.searchsorted(begins, left, side="right") - 1
-    return ids[of], _ranges(starts[of] + left - begins[of], starts[of] + right - begins[of])
+    return rows[of], _ranges(starts[of] + left - begins[of], starts[of] + right - begins[of])
 
 
 def _seen_before(texts: DataFrame, size: int, tasks: int) -> DataFrame:
     """Per document, ranges of stretches that also start in a document with a smaller id."""
     sketch = repeat_sketch(texts, lambda part: Pieces(part, size).hash)
     shards = tasks * SHARDS
-    schema = "shard int, starts binary, ids binary, runs binary, counts binary, data binary"
+    schema = "shard int, starts binary, rows binary, runs binary, ids binary, counts binary, data binary"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Pieces by shard. Of equal pieces in a chunk only the smallest id's are still in question."""
@@ -135,36 +135,37 @@ def _seen_before(texts: DataFrame, size: int, tasks: int) -> DataFrame:
         collected = 0
 
         def send() -> pa.RecordBatch:
-            rows = []
+            out = []
             for number, parts in waiting.items():
-                starts, owners, counts, data = map(np.concatenate, zip(*parts))
-                rows.append((number, starts.astype("<u4").tobytes(), _squeezed(np.diff(owners, prepend=0)), None,
-                             counts.astype("<u1").tobytes(), _squeezed(data)))
+                starts, rows, owners, counts, data = map(np.concatenate, zip(*parts))
+                out.append((number, starts.astype("<u4").tobytes(), _squeezed(np.diff(rows, prepend=0)), None,
+                            _squeezed(np.diff(owners, prepend=0)), counts.astype("<u1").tobytes(), _squeezed(data)))
             waiting.clear()
-            columns = list(zip(*rows)) or [()] * len(KINDS)
+            columns = list(zip(*out)) or [()] * len(KINDS)
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, KINDS.values())], list(KINDS))
 
-        for ids, part in chunks(batches):
+        for ids, rows, part in chunks(batches):
             p = Pieces(part, size)
             maybe = np.flatnonzero(repeated(sketch.value, p.hash))
             body = run_hashes(_BYTES[p.data], p.at[maybe], p.at[maybe] + p.count[maybe] + size - 1)
             seen, kept = later_copies(body, ids[p.doc[maybe]])
             seen, kept = maybe[seen], maybe[kept]
-            owner = ids[p.doc[seen]]
-            done = packed(owner % tasks, owner, _ranges(p.start[seen], p.start[seen] + p.count[seen]))
+            row = rows[p.doc[seen]]
+            done = packed(row % tasks, row, _ranges(p.start[seen], p.start[seen] + p.count[seen]))
             shard = (p.hash[kept] % np.uint64(shards)).astype(np.int32)
             order = np.argsort(shard, kind="stable")
             kept, cuts = kept[order], np.searchsorted(shard[order], np.arange(shards + 1))
             for number in np.flatnonzero(np.diff(cuts)).tolist():
                 own = kept[cuts[number]:cuts[number + 1]]
                 data = p.data[spread(p.at[own], p.count[own] + size - 1)]
-                waiting.setdefault(number, []).append((p.start[own], ids[p.doc[own]], p.count[own], data))
+                waiting.setdefault(number, []).append(
+                    (p.start[own], rows[p.doc[own]], ids[p.doc[own]], p.count[own], data))
                 collected += len(data)
             if collected >= COLLECTED:
                 yield send()
                 collected = 0
             empty = pa.nulls(len(done), pa.binary())
-            yield pa.RecordBatch.from_arrays([*done.columns[:len(FOUND)], empty, empty], list(KINDS))
+            yield pa.RecordBatch.from_arrays([*done.columns[:len(FOUND)], empty, empty, empty], list(KINDS))
         yield send()
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,25 +173,26 @@ def _seen_before(texts: DataFrame, size: int, tasks: int) -> DataFrame:
         now, held, found = None, [], []
 
         def finish() -> None:
-            starts, ids, counts, data = (np.concatenate(column) for column in zip(*held))
+            starts, rows, ids, counts, data = (np.concatenate(column) for column in zip(*held))
             held.clear()
-            found.append(_repeats(ids, starts.astype(np.int64), counts, data, size))
+            found.append(_repeats(ids, rows, starts.astype(np.int64), counts, data, size))
 
         for batch in batches:
             yield batch.filter(batch.column("data").is_null()).select(list(KINDS)[:len(FOUND)]).rename_columns(FOUND)
-            for shard, starts, ids, _, counts, data in zip(*(
+            for shard, starts, rows, _, ids, counts, data in zip(*(
                     c.to_pylist() for c in batch.filter(batch.column("data").is_valid()).columns)):
                 if shard != now and held:
                     finish()
                 now = shard
                 counts = np.frombuffer(counts, "<u1").astype(np.int64)
-                held.append((np.frombuffer(starts, "<u4"), np.cumsum(_restored(ids, np.int64, len(counts))), counts,
+                held.append((np.frombuffer(starts, "<u4"), np.cumsum(_restored(rows, np.int64, len(counts))),
+                             np.cumsum(_restored(ids, np.int64, len(counts))), counts,
                              _restored(data, np.uint8, int(counts.sum()) + len(counts) * (size - 1))))
         if held:
             finish()
         if found:
-            ids, ranges = (np.concatenate(column) for column in zip(*found))
-            yield packed(ids % tasks, ids, ranges).select(FOUND)
+            rows, ranges = (np.concatenate(column) for column in zip(*found))
+            yield packed(rows % tasks, rows, ranges).select(FOUND)
 
     found = texts.mapInArrow(cut, schema).repartition(tasks, "shard").sortWithinPartitions("shard").mapInArrow(
         sort, PACKED)
@@ -211,7 +213,8 @@ def remove_substrings(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     facts = ("n_bytes", "n_removed", "n_spans", "kept_bytes")
     others = [c for c in docs.columns if c != text and c not in facts]
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    seen = _seen_before(numbered(docs, doc_id, text), size, tasks).withColumnRenamed("starts", "_ranges")
+    rows = numbered_rows(docs)
+    seen = _seen_before(numbered(rows, doc_id, text, "_number"), size, tasks).withColumnRenamed("starts", "_ranges")
     kind = pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()),
                       ("kept_bytes", pa.binary())])
 
@@ -228,8 +231,7 @@ def remove_substrings(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
                         "kept_bytes": raw[~gone].tobytes()})
         return pa.array(out, kind)
 
-    rows = docs.withColumn("_id", F.coalesce(F.col(doc_id).cast("long"), F.lit(LAST)))
-    return rows.join(seen, "_id", "left").select(*others, keep(text, "_ranges").alias("_k")).select(*others, "_k.*")
+    return rows.join(seen, "_number", "left").select(*others, keep(text, "_ranges").alias("_k")).select(*others, "_k.*")
 
 
 def new_substrings(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -67,18 +67,23 @@ class Words:
         return first, run_hashes(self.hash, first, first + size)
 
 
-def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[bytes]]]:
-    """Ids and texts of documents in order of id, some CHUNK bytes at a time; null texts are empty."""
-    def ordered(rows: list[tuple[int, bytes]]) -> tuple[np.ndarray, list[bytes]]:
-        rows.sort(key=lambda r: r[0])
-        return np.array([r[0] for r in rows], np.int64), [r[1] for r in rows]
+def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, list[bytes]]]:
+    """Ids, row numbers and texts of documents in order of id, some CHUNK bytes at a time.
 
-    rows: list[tuple[int, bytes]] = []
+    Batches hold id, text and perhaps row number, else the id stands for it. Null texts are empty.
+    """
+    def ordered(rows: list[tuple[int, int, bytes]]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+        rows.sort(key=lambda r: r[:2])
+        return (np.array([r[0] for r in rows], np.int64), np.array([r[1] for r in rows], np.int64),
+                [r[2] for r in rows])
+
+    rows: list[tuple[int, int, bytes]] = []
     size = 0
     for batch in batches:
-        for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            rows.append((doc, (text.as_py() or "").encode()))
-            size += len(rows[-1][1])
+        numbers = batch.column(2 if batch.num_columns > 2 else 0).to_pylist()
+        for doc, number, text in zip(batch.column(0).to_pylist(), numbers, batch.column(1)):
+            rows.append((doc, number, (text.as_py() or "").encode()))
+            size += len(rows[-1][2])
             if size >= CHUNK:
                 yield ordered(rows)
                 rows, size = [], 0
@@ -94,7 +99,7 @@ def repeat_sketch(texts: DataFrame, hashes: Callable[[list[bytes]], np.ndarray],
     them, reach the driver and the workers.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, part in chunks(batches):
+        for *_, part in chunks(batches):
             cells = np.sort(hashes(part) >> np.uint64(64 - size))
             cells = cells[np.r_[True, True, cells[2:] != cells[:-2]][:len(cells)]]  # two are as good as more
             cuts = np.searchsorted(cells, np.arange(0, (1 << size) + 1, 1 << SLICE, dtype=np.uint64))

@@ -82,6 +82,17 @@ def test_passages_and_substrings(docs, rows):
     assert by_id(remove_substrings(docs), "n_bytes", "n_removed", "n_spans", "kept_bytes") == raw
 
 
+def test_passages_of_documents_that_share_an_id(spark):
+    shared = " ".join(f"shared{i}" for i in range(20))
+    other = " ".join(f"other{i}" for i in range(60))
+    for doc in (None, 7):
+        docs = spark.createDataFrame([(1, shared), (doc, f"{other} {shared}"), (doc, "short"), (doc, other)],
+                                     "doc_id long, text string")
+        assert sorted(r.kept_text for r in remove_passages(docs).collect()) == sorted([shared, other, "short", other])
+        kept = sorted(bytes(r.kept_bytes).decode().strip() for r in remove_substrings(docs).collect())
+        assert kept == sorted([shared, other, "short", other])
+
+
 def test_suffix_order_with_and_without_disk(monkeypatch):
     pick = np.random.default_rng(3)
     for held in (suffixes.HELD, 20):
