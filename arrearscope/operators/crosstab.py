@@ -28,11 +28,12 @@ def disposition_shares(pool: DataFrame, bucket: int = 0, zones=REPORT_ZONES) ->
     """Each outcome's share of each report zone, for one opening bucket.
 
     A zone cell is the outcome's accounts in the zone over the zone's accounts,
-    x 100 (0 for an empty zone). In each zone the shortfall from 100 is added
-    to its largest cell (ties: first outcome alphabetically). `total` is the
-    outcome's share of all the bucket's accounts, null zone included. A final
-    'Total' row holds the zone columns' sums and 100. Values are rounded to 2
-    decimals, ties to even, after balancing.
+    x 100. A zone without accounts has 0 in every cell, the 'Total' row
+    included; in each other zone the shortfall from 100 is added to its largest
+    cell (ties: first outcome alphabetically). `total` is the outcome's share
+    of all the bucket's accounts, null zone included. A final 'Total' row holds
+    the zone columns' sums and 100. Values are rounded to 2 decimals, ties to
+    even, after balancing.
     """
     cols = [c for _, c in zones]
     rows = pool.where(F.col("opening_bucket") == bucket)
@@ -51,7 +52,8 @@ def disposition_shares(pool: DataFrame, bucket: int = 0, zones=REPORT_ZONES) ->
     balanced = shares
     for c in cols:
         is_largest = F.row_number().over(Window.orderBy(F.col(c).desc(), F.col("disposition").asc())) == 1
-        shortfall = F.lit(100.0) - F.sum(c).over(everything)
+        filled = F.sum(c).over(everything)
+        shortfall = F.when(filled > 0, F.lit(100.0) - filled).otherwise(F.lit(0.0))
         balanced = balanced.withColumn(c, F.when(is_largest, F.col(c) + shortfall).otherwise(F.col(c)))
     # Each outcome also counts towards the 'Total' row, so the pool is read once.
     last = F.col("_last") == 1

@@ -76,6 +76,7 @@ MEDIAN_COLOURS = ("#f8696b", "#ffeb84", "#63be7b")
 # Columns the mail's zone table colours, and those the report pack colours.
 MAIL_SCORED = ("total_ftd_calls_pct", "ftd_visits_pct", "call_intensity", "visit_intensity",
                "call_coverage_pct", "total_coverage_pct")
+ACCOUNT_SCORED = ("call_intensity", "visit_intensity")
 PACK_SCORED = ("total_ftd_calls_pct", "ftd_visits_pct", "call_intensity", "visit_intensity",
                "call_coverage_pct", "east", "north_1", "north_2", "south", "west_1", "west_2", "total")
 
@@ -155,6 +156,35 @@ def heat_scale_minmax(report: DataFrame, columns: tuple[str, ...] = MAIL_SCORED,
                          colour_for(F.col("score"), stops).alias("colour"))
 
 
+def _median_score(v: Column, lo: Column, med: Column, hi: Column) -> Column:
+    """0 at the minimum, 0.5 at the median, 1 at the maximum, linear between;
+    0.5 on a segment without width."""
+    below = F.when(med == lo, F.lit(0.5)).otherwise(0.5 * (v - lo) / (med - lo))
+    above = F.when(hi == med, F.lit(0.5)).otherwise(0.5 + 0.5 * (v - med) / (hi - med))
+    return F.when(v <= med, below).otherwise(above)
+
+
+def heat_scale_accounts(accounts: DataFrame, columns: tuple[str, ...] = ACCOUNT_SCORED,
+                        stops: tuple[str, str, str] = MEDIAN_COLOURS) -> DataFrame:
+    """The median-centred scale on the account table: one row per account and column.
+
+    Minimum, maximum and exact median come from the number of accounts per
+    value. Contact counts have few values: their sum is the number of log rows,
+    so n rows leave room for less than sqrt(2n) values. The result, one row per
+    column, is sent back to the accounts.
+    """
+    cells = accounts.select("application_no", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns
+    ])).alias("cell")).select("application_no", "cell.*")
+    per_value = cells.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("accounts"))
+    scales = per_value.groupBy("column_name").agg(
+        F.min("value").alias("lo"), F.percentile("value", 0.5, F.col("accounts")).alias("med"), F.max("value").alias("hi"))
+    scored = cells.join(F.broadcast(scales), "column_name").withColumn(
+        "score", _median_score(F.col("value"), F.col("lo"), F.col("med"), F.col("hi")))
+    return scored.select("application_no", "column_name", "value", "score",
+                         colour_for(F.col("score"), stops).alias("colour"))
+
+
 def heat_scale_median(report: DataFrame, columns: tuple[str, ...] = PACK_SCORED,
                       stops: tuple[str, str, str] = MEDIAN_COLOURS) -> DataFrame:
     """Score each metric cell on a three-point scale, minimum -> median ->
@@ -162,11 +192,7 @@ def heat_scale_median(report: DataFrame, columns: tuple[str, ...] = PACK_SCORED,
     cells = _scored_cells(report, columns)
     per_col = Window.partitionBy("column_name")
     lo, hi, med = F.min("value").over(per_col), F.max("value").over(per_col), F.median("value").over(per_col)
-    v = F.col("value")
-    score = (
-        F.when(v <= med, F.when(med == lo, F.lit(0.5)).otherwise(0.5 * (v - lo) / (med - lo)))
-        .otherwise(F.when(hi == med, F.lit(0.5)).otherwise(0.5 + 0.5 * (v - med) / (hi - med)))
-    )
+    score = _median_score(F.col("value"), lo, med, hi)
     scored = cells.withColumn("score", score)
     return scored.select("row_order", "column_name", "value", "score",
                          colour_for(F.col("score"), stops).alias("colour"))

@@ -9,15 +9,16 @@ be passed as `as_of`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from arrearscope.operators import accounts as acc
 from arrearscope.operators import activity as act
-from arrearscope.operators import analytics, audits, presentation, propensity
+from arrearscope.operators import analytics, audits, backfill, history, payments, presentation, propensity
 from arrearscope.operators.crosstab import disposition_zone_counts as _disposition_zone_counts
 from arrearscope.plans import daily, reports
 from arrearscope.plans.coverage import CoverageInputs
 from arrearscope.plans.pack import report_pack
-from arrearscope.session import run_folder
+from arrearscope.session import checkpoint_root, output_folder, run_folder
 from arrearscope.sources import ingest, merge, publish
 from arrearscope.sources.schemas import INPUT_TABLES
 from arrearscope.sources.tables import table_path
@@ -332,6 +333,32 @@ def officer_ptp_due_load(spark: SparkSession, base_dir: str, as_of=None) -> Data
     return analytics.officer_ptp_due_load(_run(spark, base_dir, as_of).pool)
 
 
+def payment_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each new payment with the call or visit that came last before it."""
+    run = _run(spark, base_dir)
+    return payments.credit_payments(payments.new_payments(run.exports.loan_accounts), run.activity_with_day)
+
+
+def promise_kept_rate_by_officer(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Per officer, customers whose promise fell due this month, and those who paid."""
+    run = _run(spark, base_dir, as_of)
+    return payments.promises_kept(
+        payments.due_promises(run.exports.contact_log, run.as_of), acc.final_status(run.snapshot, run.delinquency),
+        run.first_allocation)
+
+
+def account_snapshot_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per account and period in which its export values did not change."""
+    return history.account_history(_run(spark, base_dir).exports.loan_accounts)
+
+
+def coverage_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Zone coverage of the unpaid field pool for every day that has an export."""
+    run = _run(spark, base_dir)
+    pool = backfill.pool_by_date(run.exports.loan_accounts, run.first_allocation, run.staff, run.delinquency)
+    return backfill.coverage_by_date(pool, backfill.contacts_by_day(run.exports.contact_log))
+
+
 # Presentation -------------------------------------------------------------------
 
 def heat_scale_minmax(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
@@ -344,6 +371,15 @@ def heat_scale_median(spark: SparkSession, base_dir: str, as_of=None) -> DataFra
     return presentation.heat_scale_median(report_zone_bucket(spark, base_dir, as_of))
 
 
+def account_heat_scale(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Median-centred colour scores of the account table's call and visit counts."""
+    run = _run(spark, base_dir, as_of)
+    checkpoint_root(spark)
+    counts = acc.account_activity_metrics(run.snapshot, run.activity_with_day, run.as_of)
+    return presentation.heat_scale_accounts(
+        counts.select("application_no", *presentation.ACCOUNT_SCORED).checkpoint())
+
+
 def report_column_widths(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """Display width of every column of the published report pack."""
     run = _run(spark, base_dir, as_of)
@@ -382,7 +418,7 @@ def ingest_and_write_loan_snapshot(spark: SparkSession, base_dir: str, as_of=Non
     """Conform the run date's snapshot, write it partitioned by snapshot date
     (replacing that date on rerun) and return it as written."""
     run = _run(spark, base_dir, as_of)
-    path = f"{run_folder(spark, 'loan_snapshot')}/loan_snapshot"
+    path = f"{output_folder(spark, base_dir)}/loan_snapshot"
     publish.write_conformed_snapshot(run.snapshot, path, run.as_of)
     return publish.read_partition(spark, path, "snapshot_date", run.as_of, keep_column=True).select(
         *ingest.SNAPSHOT_COLUMNS)
@@ -399,16 +435,34 @@ def build_and_write_account_table(spark: SparkSession, base_dir: str, as_of=None
     """Build the account table, write it for the run date (replacing that date
     on rerun) and return it as written."""
     run = _run(spark, base_dir, as_of)
-    path = f"{run_folder(spark, 'account_table')}/account_table"
+    path = f"{output_folder(spark, base_dir)}/account_table"
     publish.write_account_table(run.account_table, path, run.as_of)
     return publish.read_partition(spark, path, "run_date", run.as_of)
 
 
+def build_and_write_account_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build the history of all exports, write it in place of the former one and
+    return it as written."""
+    path = f"{output_folder(spark, base_dir)}/account_history"
+    account_snapshot_history(spark, base_dir).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def backfill_and_write_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write each export day's zone coverage, replacing that day on rerun, and
+    return the exports' days as written."""
+    path = f"{output_folder(spark, base_dir)}/zone_coverage"
+    exports = _run(spark, base_dir).exports.loan_accounts
+    days = [r.snapshot_date for r in exports.select("snapshot_date").distinct().collect()]
+    publish.write_partitions(coverage_backfill(spark, base_dir), path, "run_date", days)
+    return spark.read.parquet(path).where(F.col("run_date").isin(days)).select(*backfill.BACKFILL_COLUMNS)
+
+
 def publish_report_pack(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """Write the month's report pack; returns the rows written per dataset."""
     run = _run(spark, base_dir, as_of)
     run.materialize_account_table()
-    paths = daily.publish_pack(run, run_folder(spark, "report_pack"))
+    paths = daily.publish_pack(run, output_folder(spark, base_dir))
     return daily.manifest(spark, {n: (p, "parquet") for n, p in paths.items()}, run.as_of.strftime("%Y-%m"))
 
 
@@ -416,13 +470,13 @@ def publish_low_contact_extracts(spark: SparkSession, base_dir: str, as_of=None)
     """Write the two worklists as delimited files; returns the rows written."""
     run = _run(spark, base_dir, as_of)
     run.materialize_account_table()
-    paths = daily.publish_extracts(run, run_folder(spark, "extracts"))
+    paths = daily.publish_extracts(run, output_folder(spark, base_dir))
     return daily.manifest(spark, {n: (p, "csv") for n, p in paths.items()}, run.as_of.strftime("%Y-%m"))
 
 
 def daily_coverage_run(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
-    """The whole daily job into a fresh output folder; returns its manifest."""
-    return daily.daily_coverage_run(spark, base_dir, run_folder(spark, "daily_run"), as_of)
+    """The whole daily job into the exports' output folder; returns its manifest."""
+    return daily.daily_coverage_run(spark, base_dir, output_folder(spark, base_dir), as_of)
 
 
 def streaming_account_contact_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -458,3 +512,10 @@ def payment_propensity_model(spark: SparkSession, base_dir: str, as_of=None) ->
     run = _run(spark, base_dir, as_of)
     run.materialize_account_table()
     return propensity.payment_propensity(run.account_table, run.pool)
+
+
+def bucket_roll_forecast(spark: SparkSession, base_dir: str, as_of=None, threshold: float = 0.5) -> DataFrame:
+    """Per zone and bucket, unpaid accounts and how many are unlikely to pay."""
+    run = _run(spark, base_dir, as_of)
+    run.materialize_account_table()
+    return propensity.roll_forecast(run.snapshot, propensity.payment_scores(run.account_table), threshold)

@@ -288,6 +288,7 @@ sh AS (SELECT cnt.disposition, cnt.n_all * 100.0 / tot.accts AS total,
        FROM cnt, tot WHERE cnt.n_zoned > 0),
 bal AS (SELECT disposition, total,
               {', '.join(f'''CASE WHEN row_number() OVER (ORDER BY {c} DESC, disposition) = 1
+                    AND sum({c}) OVER () > 0
                     THEN {c} + (100 - sum({c}) OVER ()) ELSE {c} END AS {c}''' for c in _ZC)}
         FROM sh),
 rows AS (SELECT disposition, {', '.join(_ZC)}, total, 0 AS last FROM bal
@@ -477,7 +478,94 @@ SELECT officer_emp_id, min(officer_name) AS officer_name, count(*) AS pool_accou
          AS followup_pct
 FROM ({UNPAID_FIELD_POOL}) GROUP BY officer_emp_id"""
 
+PAYMENT_ATTRIBUTION = f"""
+WITH s AS (SELECT DISTINCT application_no, snapshot_date, paid_emi_in_current_month AS n
+           FROM loan_accounts WHERE paid_emi_in_current_month IS NOT NULL),
+p AS (SELECT application_no, snapshot_date AS paid_date,
+             n - lag(n) OVER (PARTITION BY application_no ORDER BY snapshot_date) AS instalments FROM s),
+c AS (SELECT p.application_no, p.paid_date, a.row_no, a.activity_ts, a.feedback_type, a.disposition
+      FROM p JOIN ({ACTIVITY}) a ON a.application_no = p.application_no AND a.activity_ts < p.paid_date
+      WHERE p.instalments > 0 AND a.feedback_type IN ('Call', 'Visit')
+      QUALIFY row_number() OVER (PARTITION BY p.application_no, p.paid_date
+                                 ORDER BY a.activity_ts DESC, a.row_no) = 1)
+SELECT p.application_no, p.paid_date, p.instalments, c.row_no AS contact_row_no, c.activity_ts AS contact_ts,
+       c.feedback_type, c.disposition,
+       CAST(datediff('day', CAST(c.activity_ts AS DATE), p.paid_date) AS INTEGER) AS days_before
+FROM p LEFT JOIN c USING (application_no, paid_date) WHERE p.instalments > 0"""
+
+ACCOUNT_SNAPSHOT_HISTORY = """
+WITH days AS (SELECT snapshot_date, row_number() OVER (ORDER BY snapshot_date) AS day_no
+              FROM (SELECT DISTINCT snapshot_date FROM loan_accounts)),
+s AS (SELECT DISTINCT application_no, snapshot_date, day_no, nbfc, dpd_bucket AS opening_bucket, opening_pos,
+             paid_emi_in_current_month AS paid_emi_count, city, state, zone
+      FROM loan_accounts JOIN days USING (snapshot_date)),
+runs AS (SELECT *, day_no - row_number() OVER (
+           PARTITION BY application_no, nbfc, opening_bucket, opening_pos, paid_emi_count, city, state, zone
+           ORDER BY day_no) AS run FROM s)
+SELECT application_no, min(snapshot_date) AS valid_from, max(snapshot_date) AS valid_to,
+       max(snapshot_date) = (SELECT max(snapshot_date) FROM loan_accounts) AS is_current,
+       nbfc, opening_bucket, opening_pos, paid_emi_count, city, state, zone
+FROM runs
+GROUP BY application_no, nbfc, opening_bucket, opening_pos, paid_emi_count, city, state, zone, run"""
+
+COVERAGE_BACKFILL = f"""
+WITH field AS (
+  SELECT a.application_no FROM ({FIRST_ALLOCATION}) a
+  WHERE a.allocation_logic IN ('Field ', 'Bucket Allocation', 'Officer allocation')
+     OR a.allocation_status IN ('Officer allocation', 'Managers Allocation')),
+pool AS (SELECT DISTINCT application_no, snapshot_date AS run_date, zone FROM loan_accounts
+         WHERE paid_emi_in_current_month = 0 AND application_no IN (SELECT application_no FROM field)
+           AND application_no NOT IN (SELECT application_no FROM ({ZERO_EMI}))),
+runs AS (SELECT p.application_no, p.run_date, p.zone,
+                count(*) FILTER (WHERE c.feedback_type = 'Call') AS calls,
+                count(*) FILTER (WHERE c.feedback_type = 'Visit') AS visits,
+                count(*) FILTER (WHERE c.feedback_type = 'Call' AND c.call_date = p.run_date - 1) AS ftd_calls,
+                count(*) FILTER (WHERE c.feedback_type = 'Visit' AND c.call_date = p.run_date - 1) AS ftd_visits
+         FROM pool p LEFT JOIN contact_log c ON c.application_id = p.application_no AND c.call_date <= p.run_date
+         GROUP BY ALL)
+SELECT run_date, zone, count(*) AS accounts, count(*) FILTER (WHERE calls > 0) AS call_coverage,
+       count(*) FILTER (WHERE visits > 0) AS visit_coverage,
+       count(*) FILTER (WHERE calls + visits > 0) AS total_coverage,
+       {_pct('count(*) FILTER (WHERE calls + visits > 0)', 'count(*)', 'round1')} AS total_coverage_pct,
+       CAST(sum(ftd_calls) AS BIGINT) AS total_ftd_calls, CAST(sum(ftd_visits) AS BIGINT) AS ftd_visits
+FROM runs GROUP BY run_date, zone"""
+
+PROMISE_KEPT_RATE_BY_OFFICER = f"""
+WITH due AS (SELECT DISTINCT application_id AS application_no FROM contact_log
+             WHERE CAST({ptp_parse_sql('ptp_date')} AS DATE) BETWEEN DATE '2025-11-01' AND {YESTERDAY})
+SELECT a.officer_emp_id, count(*) AS promised_accounts, count(*) FILTER (WHERE f.status = 'Paid') AS kept_accounts,
+       count(*) FILTER (WHERE f.status <> 'Paid') AS broken_accounts,
+       {_pct("count(*) FILTER (WHERE f.status = 'Paid')", 'count(*)', 'round1')} AS kept_pct
+FROM due JOIN ({ACCOUNT_FINAL_STATUS}) f USING (application_no)
+LEFT JOIN ({FIRST_ALLOCATION}) a USING (application_no) GROUP BY a.officer_emp_id"""
+
+
+def _blend_sql(channel: int) -> str:
+    """One colour channel of a score, from #f8696b over #ffeb84 to #63be7b."""
+    low, middle, high = [int(stop[channel:channel + 2], 16) for stop in ("f8696b", "ffeb84", "63be7b")]
+    return (f"printf('%02x', CAST(round_even(CASE WHEN score <= 0.5 THEN {low} + ({middle - low}) * score * 2 "
+            f"ELSE {middle} + ({high - middle}) * (score * 2 - 1) END, 0) AS INTEGER))")
+
+
+ACCOUNT_HEAT_SCALE = f"""
+WITH t AS ({ACCOUNT_TABLE}),
+cells AS (SELECT application_no, 'call_intensity' AS column_name, CAST(call_intensity AS DOUBLE) AS value FROM t
+          UNION ALL SELECT application_no, 'visit_intensity', CAST(visit_intensity AS DOUBLE) FROM t),
+stats AS (SELECT column_name, min(value) AS lo, median(value) AS med, max(value) AS hi FROM cells GROUP BY 1),
+scored AS (SELECT application_no, column_name, value,
+                  CASE WHEN value <= med THEN CASE WHEN med = lo THEN 0.5 ELSE 0.5 * (value - lo) / (med - lo) END
+                       ELSE 0.5 + 0.5 * (value - med) / (hi - med) END AS score
+           FROM cells JOIN stats USING (column_name))
+SELECT application_no, column_name, value, score,
+       '#' || {_blend_sql(0)} || {_blend_sql(2)} || {_blend_sql(4)} AS colour
+FROM scored"""
+
 SQL_BY_QUERY = {
+    "payment_attribution": PAYMENT_ATTRIBUTION,
+    "account_snapshot_history": ACCOUNT_SNAPSHOT_HISTORY,
+    "coverage_backfill": COVERAGE_BACKFILL,
+    "promise_kept_rate_by_officer": PROMISE_KEPT_RATE_BY_OFFICER,
+    "account_heat_scale": ACCOUNT_HEAT_SCALE,
     "ingest_loan_snapshot": SNAPSHOT,
     "ingest_contact_log": ACTIVITY,
     "ingest_officer_allocation": FIRST_ALLOCATION,

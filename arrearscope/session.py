@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import uuid
+import zlib
 
 from pyspark.sql import SparkSession
 
@@ -61,3 +62,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint root for one run's outputs."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def output_folder(spark: SparkSession, base_dir: str) -> str:
+    """Where the jobs publish what they make from the exports below `base_dir`.
+
+    The same folder on every run, so that a rerun replaces its day or month:
+    below `spark.arrearscope.output.dir`, by default `arrearscope` in the
+    warehouse, one folder for each folder of exports.
+    """
+    root = spark.conf.get("spark.arrearscope.output.dir", None)
+    if not root:
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/arrearscope"
+    exports = base_dir.rstrip("/")
+    return f"{root.rstrip('/')}/{exports.rsplit('/', 1)[-1]}-{zlib.crc32(exports.encode()):08x}"

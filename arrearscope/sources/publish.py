@@ -39,6 +39,18 @@ def write_partition(df: DataFrame, path: str, partition_col: str, value, fmt: st
             f"{path.rstrip('/')}/{partition_col}={value}")
 
 
+def write_partitions(df: DataFrame, path: str, partition_col: str, values: list) -> None:
+    """Replace the partitions of `path` that `values` name by the rows of `df`,
+    keep the others. `df` holds `partition_col` and no other values of it."""
+    seen = Observation()
+    df.observe(seen, F.collect_set(partition_col).alias("written")).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
+    # A value without rows commits no partition; an empty file replaces what it had.
+    empty = df.sparkSession.createDataFrame([], df.drop(partition_col).schema)
+    for value in set(values) - set(seen.get.get("written") or []):
+        empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition_col}={value}")
+
+
 def write_conformed_snapshot(snapshot: DataFrame, path: str, as_of) -> None:
     """The conformed account snapshot of one date, replacing that date on rerun."""
     write_partition(snapshot, path, "snapshot_date", as_of)
