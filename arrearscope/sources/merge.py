@@ -1,11 +1,12 @@
 """Keyed merge of contact-log exports into the conformed activity table.
 
-The table is a folder of versions, `<table>/version=<n>`; each load writes the
-next version whole: rows of the new export replace rows with the same key,
-new keys are inserted, other rows are carried over. Spark commits a version
-only when every task has finished, so a load that fails or is killed leaves
-the previous version current, and rerunning a load produces the same rows.
-Readers take the highest committed version.
+The table is cut into ranges of its key. Each load writes a new version of only
+the ranges that its export has rows for, `<table>/version=<n>/key_range=<k>`:
+rows of the export replace rows with the same key, new keys are inserted, other
+rows of these ranges are carried over. The content of a range is its newest
+committed version. Spark commits a version only when every task has finished,
+so a load that fails or is killed leaves the table as it was, and rerunning a
+load produces the same rows. Replaced versions stay until they are cleared away.
 """
 
 from __future__ import annotations
@@ -13,67 +14,59 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arrearscope.sources.folders import is_committed, numbered_folders
 
-def _fs_and_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+#: Row numbers follow the order of an export, so a task's rows fall into few ranges.
+KEYS_PER_RANGE = 5_000_000
 
 
-def _versions(spark: SparkSession, table_path: str, committed_only: bool) -> list[int]:
-    fs, root = _fs_and_path(spark, table_path)
-    if not fs.exists(root):
-        return []
-    versions = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("version="):
-            done = fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
-            if done or not committed_only:
-                versions.append(int(name.split("=", 1)[1]))
-    return sorted(versions)
+def committed_versions(spark: SparkSession, table_path: str) -> dict[int, str]:
+    """Folders of the table's versions whose write committed, oldest first."""
+    return {version: folder for version, folder in numbered_folders(spark, table_path, "version").items()
+            if is_committed(spark, folder)}
 
 
-def committed_versions(spark: SparkSession, table_path: str) -> list[int]:
-    """Versions of the table whose write committed (they hold `_SUCCESS`)."""
-    return _versions(spark, table_path, committed_only=True)
+def current_ranges(spark: SparkSession, table_path: str) -> dict[int, str]:
+    """The folder with the current rows of each key range."""
+    ranges: dict[int, str] = {}
+    for folder in committed_versions(spark, table_path).values():
+        ranges |= numbered_folders(spark, folder, "key_range")
+    return ranges
 
 
 def read_current(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """The current version of the table, or None before the first load."""
-    versions = committed_versions(spark, table_path)
+    """The current content of the table, or None before the first load."""
+    versions = list(committed_versions(spark, table_path).values())
     if not versions:
         return None
-    return spark.read.parquet(f"{table_path.rstrip('/')}/version={versions[-1]}")
+    # A table that has only seen empty exports has no ranges, but its columns.
+    return spark.read.parquet(*(current_ranges(spark, table_path).values() or versions[-1:]))
 
 
-def keyed_union(current: DataFrame | None, incoming: DataFrame, key: str) -> DataFrame:
-    """Rows of `incoming` replace rows of `current` with the same key; keys
-    only in one side are kept as they are.
+def merge_load(spark: SparkSession, table_path: str, incoming: DataFrame, key: str,
+               keys_per_range: int = KEYS_PER_RANGE) -> int:
+    """Merge one export into the table; returns the version written.
 
-    A grouped `max_by` on the source's priority picks the surviving row per
-    key; it aggregates map-side, so the merge is one shuffle on the key.
+    An export lists a key once. The first load writes its rows where they are,
+    without a shuffle. A later one joins only the ranges that it has rows for,
+    and moves only their carried rows.
     """
-    cols = incoming.columns
-    new = incoming.select(*cols, F.lit(1).alias("_priority"))
-    if current is None:
-        both = new
-    else:
-        both = current.select(*cols, F.lit(0).alias("_priority")).unionByName(new)
-    value_cols = [c for c in cols if c != key]
-    merged = both.groupBy(key).agg(F.max_by(F.struct(*value_cols), F.col("_priority")).alias("_row"))
-    return merged.select(*[F.col(key) if c == key else F.col(f"_row.{c}").alias(c) for c in cols])
-
-
-def merge_load(spark: SparkSession, table_path: str, incoming: DataFrame, key: str) -> int:
-    """Merge one export into the table; returns the version written."""
-    current = read_current(spark, table_path)
+    key_range = F.floor(F.col(key) / keys_per_range).alias("key_range")
+    rows = incoming.select("*", key_range)
+    ranges = current_ranges(spark, table_path)
+    if ranges:
+        touched = [ranges[r[0]] for r in incoming.select(key_range).distinct().collect() if r[0] in ranges]
+        if touched:
+            carried = spark.read.parquet(*touched).join(incoming.select(key), key, "left_anti")
+            # Together by range, so that a range is not scattered over small files; large ranges are split.
+            rows = rows.unionByName(carried.select("*", key_range).hint("rebalance", "key_range"))
     # Number past every version folder, committed or not, so that a load that
     # died mid-write never blocks the next one.
-    versions = _versions(spark, table_path, committed_only=False)
-    version = (versions[-1] + 1) if versions else 1
-    merged = keyed_union(current, incoming, key)
-    merged.write.mode("error").parquet(f"{table_path.rstrip('/')}/version={version}")
+    version = max(numbered_folders(spark, table_path, "version"), default=0) + 1
+    folder = f"{table_path.rstrip('/')}/version={version}"
+    rows.write.partitionBy("key_range").parquet(folder)
+    if not ranges and not numbered_folders(spark, folder, "key_range"):
+        incoming.limit(0).write.mode("append").parquet(folder)
     return version
 
 

@@ -3,14 +3,18 @@
 Each job reads the contact log as a file stream, keeps its running state in
 Spark's checkpointed state store, and hands every micro-batch to
 `foreachBatch`, which writes the batch's changed rows into a keyed output
-table. Writes are keyed by batch id and replace that batch's partition, so a
+table. Writes are keyed by batch id and replace that batch's folder, so a
 batch replayed after a crash or restart writes the same rows again instead of
 adding them twice; together with the checkpoint this gives exactly-once
 results. No watermark is set by default: every late row still counts, and the
 state is bounded by accounts (or days x channels), not by rows.
 
-The keyed output table is a change log, `<table>/batch_id=<n>`; its current
-content is the newest row per key (`read_keyed_table`).
+The keyed output table is a change log, `<table>/from=<first>/batch_id=<n>`;
+its current content is the newest row per key (`read_keyed_table`). Every few
+batches the log is compacted: the content so far, one row per key, opens a new
+`from` folder, and readers turn to it once it is committed. So a read covers
+the table once and a few batches, however long the stream has run. Older
+folders stay until they are cleared away.
 """
 
 from __future__ import annotations
@@ -21,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from arrearscope.sources.folders import file_system, is_committed, numbered_folders
 from arrearscope.sources.ingest import conform_contact_log
 from arrearscope.sources.schemas import validate
 
@@ -41,24 +46,41 @@ def contact_log_stream(spark: SparkSession, source: str, max_files_per_trigger:
 def _stream_path(spark: SparkSession, source: str) -> str:
     """File streams watch folders; a single file is watched through a glob
     that matches only itself."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(source)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, path = file_system(spark, source)
     if fs.exists(path) and fs.getFileStatus(path).isFile():
         return source[:-1] + f"[{source[-1]}]"
     return source
 
 
-def _upsert_batches(table_path: str):
+def _open_log(spark: SparkSession, table_path: str) -> tuple[int, str] | None:
+    """First batch and folder of the newest log whose opening content is committed."""
+    logs = numbered_folders(spark, table_path, "from")
+    for first, folder in reversed(logs.items()):
+        if is_committed(spark, f"{folder}/batch_id={first - 1}"):
+            return first, folder
+    return None
+
+
+def _start_log(content: DataFrame, table_path: str, first: int) -> str:
+    """Open a log with `content`, as if the batch before `first` had written it."""
+    folder = f"{table_path}/from={first}"
+    content.write.mode("overwrite").parquet(f"{folder}/batch_id={first - 1}")
+    return folder
+
+
+def _upsert_batches(table_path: str, keys: list[str], compact_every: int):
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(table_path))
+        spark = batch.sparkSession
+        first, folder = _open_log(spark, table_path)
+        if batch_id - first >= compact_every:
+            folder = _start_log(read_keyed_table(spark, table_path, keys), table_path, batch_id)
+        batch.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
     return write
 
 
 def read_keyed_table(spark: SparkSession, table_path: str, keys: list[str]) -> DataFrame:
     """Current content of a keyed change-log table: the newest row per key."""
-    log = spark.read.parquet(table_path)
+    log = spark.read.parquet(_open_log(spark, table_path)[1])
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     if not values:
         return log.select(*keys).distinct()
@@ -68,17 +90,21 @@ def read_keyed_table(spark: SparkSession, table_path: str, keys: list[str]) -> D
 
 @dataclass
 class StreamRun:
-    """Where one streaming job keeps its state and its output."""
+    """Where one streaming job keeps its state and its output, and after how
+    many batches it compacts the output."""
 
     checkpoint: str
     table: str
+    compact_every: int = 20
 
 
-def _run(stream_df: DataFrame, mode: str, run: StreamRun, once: bool) -> StreamingQuery:
-    # An empty batch gives readers the columns before any contact has arrived.
-    stream_df.sparkSession.createDataFrame([], stream_df.schema).write.mode("overwrite").parquet(
-        f"{run.table}/batch_id=-1")
-    writer = (stream_df.writeStream.outputMode(mode).foreachBatch(_upsert_batches(run.table))
+def _run(stream_df: DataFrame, keys: list[str], mode: str, run: StreamRun, once: bool) -> StreamingQuery:
+    spark = stream_df.sparkSession
+    if _open_log(spark, run.table) is None:
+        # Readers find the columns before any contact has arrived.
+        _start_log(spark.createDataFrame([], stream_df.schema), run.table, 0)
+    writer = (stream_df.writeStream.outputMode(mode)
+              .foreachBatch(_upsert_batches(run.table, keys, run.compact_every))
               .option("checkpointLocation", run.checkpoint))
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
     query = writer.start()
@@ -111,7 +137,7 @@ def run_account_contact_counts(spark: SparkSession, source: str, run: StreamRun,
                                max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep per-account counters current in the keyed table `run.table`."""
     stream = contact_log_stream(spark, source, max_files_per_trigger)
-    return _run(account_contact_counts(stream), "update", run, once)
+    return _run(account_contact_counts(stream), ACCOUNT_COUNTER_KEYS, "update", run, once)
 
 
 DAILY_CHANNEL_KEYS = ["call_date", "feedback_type"]
@@ -133,7 +159,7 @@ def daily_channel_counts(stream: DataFrame, watermark: str | None = None) -> Dat
 def run_daily_channel_counts(spark: SparkSession, source: str, run: StreamRun, once: bool = True,
                              max_files_per_trigger: int | None = None) -> StreamingQuery:
     stream = contact_log_stream(spark, source, max_files_per_trigger)
-    return _run(daily_channel_counts(stream), "update", run, once)
+    return _run(daily_channel_counts(stream), DAILY_CHANNEL_KEYS, "update", run, once)
 
 
 POOL_CONTACT_KEYS = ["application_no", "channel"]
@@ -155,7 +181,7 @@ def pool_channel_firsts(stream: DataFrame, pool_keys: DataFrame) -> DataFrame:
 def run_pool_channel_firsts(spark: SparkSession, source: str, pool_keys: DataFrame, run: StreamRun,
                             once: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     stream = contact_log_stream(spark, source, max_files_per_trigger)
-    return _run(pool_channel_firsts(stream, pool_keys), "update", run, once)
+    return _run(pool_channel_firsts(stream, pool_keys), POOL_CONTACT_KEYS, "update", run, once)
 
 
 def zone_coverage(pool_keys: DataFrame, reached: DataFrame) -> DataFrame:

@@ -30,6 +30,65 @@ def test_keyed_merge_replaces_inserts_and_is_idempotent(spark, tmp_path):
     assert _rows(merge.read_current(spark, table)) == once == _rows(full)
 
 
+def test_merge_rewrites_only_touched_ranges(spark, tmp_path):
+    table = str(tmp_path / "t")
+
+    def load(keys, text):
+        rows = spark.createDataFrame([(k, text) for k in keys], "row_no long, disposition string")
+        return merge.merge_load(spark, table, rows, "row_no", keys_per_range=10)
+
+    assert load(range(30), "first") == 1
+    before = merge.current_ranges(spark, table)
+    for _ in range(2):  # the second load is a rerun
+        load([12, 35], "second")
+        after = merge.current_ranges(spark, table)
+        assert {k for k in after if after[k] != before.get(k)} == {1, 3}
+        content = {r.row_no: r.disposition for r in merge.read_current(spark, table).collect()}
+        assert content == {k: "second" if k in (12, 35) else "first" for k in [*range(30), 35]}
+        assert merge.read_current(spark, table).count() == 31
+    # A load that died leaves the table as it was and does not block the next.
+    spark.range(1).withColumn("key_range", F.lit(0)).write.partitionBy("key_range").parquet(f"{table}/version=4")
+    (tmp_path / "t/version=4/_SUCCESS").unlink()
+    assert merge.current_ranges(spark, table) == after
+    assert load([1], "third") == 5
+
+
+def test_first_load_does_not_shuffle(spark, tmp_path):
+    log = conform_contact_log(spark.read.parquet(f"{data_dir('odd')}/contact_log.parquet"))
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("first-load", "first load")
+    merge.merge_load(spark, str(tmp_path / "t"), log, "row_no")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    stages = [tracker.getJobInfo(job).stageIds for job in tracker.getJobIdsForGroup("first-load")]
+    assert stages and all(len(ids) == 1 for ids in stages)
+
+
+def test_empty_first_export_has_columns(spark, tmp_path):
+    empty = spark.createDataFrame([], "row_no long, name string")
+    merge.merge_load(spark, str(tmp_path / "t"), empty, "row_no")
+    assert merge.read_current(spark, str(tmp_path / "t")).columns == ["row_no", "name"]
+    merge.merge_load(spark, str(tmp_path / "t"), spark.createDataFrame([(1, "a")], empty.schema), "row_no")
+    merge.merge_load(spark, str(tmp_path / "t"), empty, "row_no")
+    assert _rows(merge.read_current(spark, str(tmp_path / "t"))) == [(1, "a")]
+
+
+def test_reruns_of_the_writers_leave_one_copy(spark, tmp_path):
+    spark.conf.set("spark.arrearscope.output.dir", str(tmp_path / "out"))
+    base, day = str(tmp_path / "in"), D(2025, 11, 28)
+    try:
+        for accounts in (3, 1):
+            write_exports(spark, base, {
+                "loan_accounts": [(n, day, "NB", 0, 100.0, 0, "C", "S", "East") for n in range(accounts)],
+                "officer_allocation": [(n, n, "Ann", None, 5, "K", "Field ", None) for n in range(accounts)]})
+            assert q.ingest_and_write_loan_snapshot(spark, base).count() == accounts
+            assert q.build_and_write_account_table(spark, base).count() == accounts
+            written = {r.dataset: r for r in q.publish_report_pack(spark, base).collect()}
+            assert written["account_table"].rows == accounts
+            assert spark.read.parquet(written["account_table"].path).count() == accounts
+    finally:
+        spark.conf.unset("spark.arrearscope.output.dir")
+
+
 def test_report_pack_round_trip_and_rerun(spark, tmp_path):
     run = CoverageInputs(spark, data_dir("sf0.01"))
     run.materialize_account_table()

@@ -52,6 +52,39 @@ def test_account_counters_survive_restart(spark, tmp_path):
     assert _rows(got.select(*expected.columns), None) == _rows(expected, None)
 
 
+def test_output_is_compacted_and_survives_a_crash_in_it(spark, tmp_path, monkeypatch):
+    folder = str(tmp_path)
+    raw = _split_log(spark, folder, parts=7)
+    run = cs.StreamRun(checkpoint=f"{folder}/ckpt", table=f"{folder}/table", compact_every=2)
+    start, crashes = cs._start_log, []
+
+    def crash_once(content, table, first):
+        # The first compaction of batch 4 dies after writing some rows, all of them wrong.
+        if first == 4 and not crashes:
+            crashes.append(first)
+            start(content.withColumn("contacts", F.lit(-1).cast("long")), table, first)
+            os.remove(f"{table}/from=4/batch_id=3/_SUCCESS")
+            raise OSError("executor lost")
+        return start(content, table, first)
+
+    monkeypatch.setattr(cs, "_start_log", crash_once)
+    try:
+        cs.run_daily_channel_counts(spark, f"{folder}/src", run, max_files_per_trigger=1)
+    except Exception as error:
+        assert "executor lost" in str(error)
+    assert crashes
+    # Readers keep to the log before, complete up to batch 3.
+    seen = cs.read_keyed_table(spark, run.table, cs.DAILY_CHANNEL_KEYS).agg(F.sum("contacts")).first()[0]
+    assert 0 < seen < raw.count()
+    cs.run_daily_channel_counts(spark, f"{folder}/src", run, max_files_per_trigger=1)
+    got = cs.read_keyed_table(spark, run.table, cs.DAILY_CHANNEL_KEYS)
+    expected = raw.groupBy("call_date", "feedback_type").agg(
+        F.count(F.lit(1)).alias("contacts"), F.count_if(F.col("disposition") == "Connected").alias("connected"))
+    assert _rows(got.select(*expected.columns), None) == _rows(expected, None)
+    # A read covers the compacted content and at most two batches.
+    assert {int(f.split("/batch_id=")[1].split("/")[0]) for f in got.inputFiles()} == {5, 6}
+
+
 def test_daily_channel_counts_match_batch(spark):
     base = data_dir("sf0.01")
     got = q.streaming_daily_channel_counts(spark, base)
