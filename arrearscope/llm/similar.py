@@ -182,6 +182,7 @@ def group_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", s
     shared = classes.select("rep", "n_shingles", "body").mapInArrow(rare, "gram long, rep long")
     least = shared.groupBy("gram").agg(F.min("rep").alias("a"), F.max("rep").alias("_most")).where("a < _most")
     groups = written(connected(shared.join(least, "gram").select("a", F.col("rep").alias("b"))), "shingle-groups")
+    sketch.destroy()  # all that was read off it is written
 
     # Groups above BLOCK documents meet block by block, each pair of blocks in a task of its own.
     blocks = groups.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("_blocks"))

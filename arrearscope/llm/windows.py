@@ -6,13 +6,17 @@ vector operations.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
+from arrearscope.llm.storage import written
+
 #: Text handled at once, in bytes; a longer document is a chunk of its own.
 CHUNK = 4 << 20
 #: A sketch has 2**BITS cells unless told otherwise, in slices of 2**SLICE that are summed
@@ -91,6 +95,32 @@ def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.n
         yield ordered(rows)
 
 
+class Sketch:
+    """Bits of the cells that two or more hashes fall into, and of common ones.
+
+    They travel compressed and are unpacked where they are first looked at, so
+    the driver never holds them unpacked.
+    """
+
+    def __init__(self, size: int, slices: list[tuple[int, bytes, bytes]]):
+        self.size = size
+        self._slices = sorted(slices)
+
+    @cached_property
+    def repeated(self) -> np.ndarray:
+        return self._unpacked(1, 1)
+
+    @cached_property
+    def common(self) -> np.ndarray:
+        return self._unpacked(2, COARSE)
+
+    def _unpacked(self, part: int, cells_a_bit: int) -> np.ndarray:
+        bits = np.zeros((1 << self.size - SLICE, (1 << SLICE - 3) // cells_a_bit), np.uint8)
+        for found in self._slices:
+            bits[found[0]] = np.frombuffer(zlib.decompress(found[part]), np.uint8)
+        return bits.reshape(-1)
+
+
 def repeat_sketch(texts: DataFrame, hashes: Callable[[list[bytes]], np.ndarray], size: int = BITS) -> Broadcast:
     """Bits of the cells that two or more of all the texts' hashes fall into, and of common ones.
 
@@ -120,34 +150,29 @@ def repeat_sketch(texts: DataFrame, hashes: Callable[[list[bytes]], np.ndarray],
                 for new in (cells[~twice], cells[twice]):
                     total[new] = np.minimum(total[new], COMMON) + 1
         for number, total in totals.items():
-            bits = [np.packbits(x, bitorder="little").tobytes()
+            bits = [zlib.compress(np.packbits(x, bitorder="little"), 1)
                     for x in (total > 1, total.reshape(-1, COARSE).max(1) > COMMON)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([number], pa.int32()), *(pa.array([b]) for b in bits)], ["slice", "repeated", "common"])
 
-    parts = texts.mapInArrow(count, "slice int, width int, gaps binary").repartition("slice").mapInArrow(
-        add, "slice int, repeated binary, common binary")
-    bits = np.zeros((1 << size - SLICE, 1 << SLICE - 3), np.uint8)
-    common = np.zeros((1 << size - SLICE, (1 << SLICE - 3) // COARSE), np.uint8)
-    for row in parts.toLocalIterator():
-        bits[row["slice"]] = np.frombuffer(row["repeated"], np.uint8)
-        common[row["slice"]] = np.frombuffer(row["common"], np.uint8)
-    return texts.sparkSession.sparkContext.broadcast((bits.reshape(-1), common.reshape(-1)))
+    parts = written(texts.mapInArrow(count, "slice int, width int, gaps binary").repartition("slice").mapInArrow(
+        add, "slice int, repeated binary, common binary"), "repeat-sketch")
+    return texts.sparkSession.sparkContext.broadcast(Sketch(size, [tuple(row) for row in parts.collect()]))
 
 
 def _bit(bits: np.ndarray, cells: np.ndarray) -> np.ndarray:
     return (bits[(cells >> np.uint64(3)).astype(np.int64)] >> (cells & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def _cells(sketch: tuple[np.ndarray, np.ndarray], hashes: np.ndarray) -> np.ndarray:
-    return hashes >> np.uint64(65 - (8 * len(sketch[0])).bit_length())
+def _cells(sketch: Sketch, hashes: np.ndarray) -> np.ndarray:
+    return hashes >> np.uint64(64 - sketch.size)
 
 
-def repeated(sketch: tuple[np.ndarray, np.ndarray], hashes: np.ndarray) -> np.ndarray:
+def repeated(sketch: Sketch, hashes: np.ndarray) -> np.ndarray:
     """Which hashes may repeat; false only for those that surely do not."""
-    return _bit(sketch[0], _cells(sketch, hashes))
+    return _bit(sketch.repeated, _cells(sketch, hashes))
 
 
-def common(sketch: tuple[np.ndarray, np.ndarray], hashes: np.ndarray) -> np.ndarray:
+def common(sketch: Sketch, hashes: np.ndarray) -> np.ndarray:
     """Which hashes seem to occur all over the corpus; a hint for ordering them."""
-    return _bit(sketch[1], _cells(sketch, hashes) // np.uint64(COARSE))
+    return _bit(sketch.common, _cells(sketch, hashes) // np.uint64(COARSE))
