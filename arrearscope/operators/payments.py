@@ -27,9 +27,9 @@ def new_payments(loan_accounts: DataFrame) -> DataFrame:
 
 
 def latest_before(events: DataFrame, facts: DataFrame, key: str, event_day: str, fact_day: str,
-                  fact: str) -> DataFrame:
-    """As-of join: each event with the `fact` of its key's latest day before it,
-    or null.
+                  fact: str, same_day: bool = False) -> DataFrame:
+    """As-of join: each event with the `fact` of its key's latest day before it
+    (with `same_day`: up to it), or null.
 
     `facts` holds at most one row per key and day, so one key's rows are
     bounded by days however often it recurs in the data behind them. Events and
@@ -37,8 +37,9 @@ def latest_before(events: DataFrame, facts: DataFrame, key: str, event_day: str,
     fact it has passed: no event meets all facts of its key.
     """
     timeline = events.select("*", F.col(event_day).alias("_day"), F.lit(0).alias("_kind")).unionByName(
-        facts.select(key, fact, F.col(fact_day).alias("_day"), F.lit(1).alias("_kind")), allowMissingColumns=True)
-    # On one day events come first, since that day's fact is not before them.
+        facts.select(key, fact, F.col(fact_day).alias("_day"), F.lit(-1 if same_day else 1).alias("_kind")),
+        allowMissingColumns=True)
+    # On one day events come first, unless that day's fact counts for them.
     so_far = Window.partitionBy(key).orderBy("_day", "_kind").rowsBetween(Window.unboundedPreceding, 0)
     return (
         timeline.withColumn(fact, F.last(fact, ignorenulls=True).over(so_far))
@@ -70,6 +71,25 @@ def credit_payments(payments: DataFrame, activity: DataFrame,
     )
 
 
+def contacts_after_payment(snapshot_rows: DataFrame, status: DataFrame, per_day: DataFrame,
+                           as_of: dt.date) -> DataFrame:
+    """Accounts paid this month that were called or visited on a later day.
+
+    `snapshot_rows` are the run date's export rows with `last_payment_date`,
+    `per_day` the calls and visits per account and day. The log can't tell what
+    came first on the day of payment itself, so that day does not count.
+    """
+    paid = (
+        snapshot_rows.where(F.col("last_payment_date").between(F.lit(as_of.replace(day=1)), F.lit(as_of)))
+        .select("application_no", "last_payment_date").dropDuplicates(["application_no"])
+        .join(status.where("status = 'Paid'").select("application_no"), "application_no", "left_semi")
+    )
+    late = per_day.where(F.col("run_date") <= F.lit(as_of)).join(paid, "application_no").where(
+        F.col("run_date") > F.col("last_payment_date"))
+    return late.groupBy("application_no", "last_payment_date").agg(
+        F.sum("calls").alias("calls"), F.sum("visits").alias("visits"), F.max("run_date").alias("last_contact_date"))
+
+
 def due_promises(contact_log: DataFrame, as_of: dt.date) -> DataFrame:
     """Accounts that promised, in any contact, to pay on a day of the run
     date's month before the run date. Payment status covers only that month,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from arrearscope.operators import accounts as acc
 from arrearscope.operators import activity as act
-from arrearscope.operators import analytics, audits, backfill, history, payments, presentation, propensity
+from arrearscope.operators import analytics, audits, backfill, history, payments, presentation, propensity, reallocation
 from arrearscope.operators.crosstab import disposition_zone_counts as _disposition_zone_counts
 from arrearscope.plans import daily, reports
 from arrearscope.plans.coverage import CoverageInputs
@@ -347,6 +347,29 @@ def promise_kept_rate_by_officer(spark: SparkSession, base_dir: str, as_of=None)
         run.first_allocation)
 
 
+def contacts_after_payment(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Accounts still called or visited after they had paid this month."""
+    run = _run(spark, base_dir, as_of)
+    exports = run.exports.loan_accounts.where(F.col("snapshot_date") == F.lit(run.as_of))
+    return payments.contacts_after_payment(exports, acc.final_status(run.snapshot, run.delinquency),
+                                           backfill.contacts_by_day(run.exports.contact_log), run.as_of)
+
+
+def reallocation_plan(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """A serving officer for each account whose officer has left, is unknown or was never named."""
+    run = _run(spark, base_dir, as_of)
+    run.materialize_account_table()
+    return reallocation.reallocation_plan(
+        run.pool, audits.reallocation_worklist(run.pool, run.exports.staff_roster))
+
+
+def reallocation_response(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """How soon and how often newly allocated accounts were called or visited."""
+    run = _run(spark, base_dir, as_of)
+    return reallocation.reallocation_response(
+        spark.read.parquet(table_path(base_dir, "allocation_register")), run.exports.contact_log, run.as_of)
+
+
 def account_snapshot_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per account and period in which its export values did not change."""
     return history.account_history(_run(spark, base_dir).exports.loan_accounts)

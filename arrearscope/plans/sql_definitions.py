@@ -560,7 +560,32 @@ SELECT application_no, column_name, value, score,
        '#' || {_blend_sql(0)} || {_blend_sql(2)} || {_blend_sql(4)} AS colour
 FROM scored"""
 
+CONTACTS_AFTER_PAYMENT = f"""
+WITH paid AS (SELECT DISTINCT l.application_no, l.last_payment_date
+              FROM loan_accounts l JOIN ({ACCOUNT_FINAL_STATUS}) f USING (application_no)
+              WHERE l.snapshot_date = {AS_OF} AND f.status = 'Paid'
+                AND l.last_payment_date BETWEEN DATE '2025-11-01' AND {AS_OF})
+SELECT p.application_no, p.last_payment_date, count(*) FILTER (WHERE c.feedback_type = 'Call') AS calls,
+       count(*) FILTER (WHERE c.feedback_type = 'Visit') AS visits, max(c.call_date) AS last_contact_date
+FROM paid p JOIN contact_log c ON c.application_id = p.application_no
+WHERE c.feedback_type IN ('Call', 'Visit') AND c.call_date > p.last_payment_date AND c.call_date <= {AS_OF}
+GROUP BY ALL"""
+
+REALLOCATION_RESPONSE = f"""
+WITH e AS (SELECT application_no, allocated_on, arg_min(struct_pack(o := officer_emp_id), row_no).o AS officer_emp_id
+           FROM allocation_register WHERE allocated_on BETWEEN DATE '2025-11-01' AND {AS_OF} GROUP BY ALL),
+h AS (SELECT *, lead(allocated_on) OVER (PARTITION BY application_no ORDER BY allocated_on) - 1 AS held_to FROM e)
+SELECT h.application_no, h.allocated_on, CAST(h.held_to AS DATE) AS held_to, h.officer_emp_id,
+       count(*) FILTER (WHERE c.feedback_type = 'Call') AS calls,
+       count(*) FILTER (WHERE c.feedback_type = 'Visit') AS visits, min(c.call_date) AS first_contact_date,
+       CAST(min(c.call_date - h.allocated_on) AS INTEGER) AS days_to_first_contact
+FROM h LEFT JOIN contact_log c ON c.application_id = h.application_no AND c.feedback_type IN ('Call', 'Visit')
+  AND c.call_date BETWEEN h.allocated_on AND coalesce(h.held_to, {AS_OF})
+GROUP BY ALL"""
+
 SQL_BY_QUERY = {
+    "contacts_after_payment": CONTACTS_AFTER_PAYMENT,
+    "reallocation_response": REALLOCATION_RESPONSE,
     "payment_attribution": PAYMENT_ATTRIBUTION,
     "account_snapshot_history": ACCOUNT_SNAPSHOT_HISTORY,
     "coverage_backfill": COVERAGE_BACKFILL,

@@ -13,7 +13,7 @@ from arrearscope.sources.schemas import INPUT_TABLES
 
 def duckdb_over(base_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for table in INPUT_TABLES:
+    for table in (*INPUT_TABLES, "allocation_register"):
         path = os.path.join(base_dir, f"{table}.parquet")
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
     return con

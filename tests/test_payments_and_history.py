@@ -2,11 +2,13 @@
 small exports. All accounts, names and dates are made up for the tests."""
 
 import datetime as dt
+import random
+from collections import Counter
 
 import pyspark.sql.functions as F
 import pytest
 
-from arrearscope.operators import history, propensity
+from arrearscope.operators import history, propensity, reallocation
 from arrearscope.plans import queries as q
 from arrearscope.sources import publish
 from tests.builders import D, write_exports
@@ -177,3 +179,36 @@ def test_empty_partition_values_are_replaced(spark, tmp_path):
     publish.write_partitions(table, path, "day", ["a", "b"])
     publish.write_partitions(table.where("n > 5"), path, "day", ["b"])
     assert rows(spark.read.parquet(path)) == [(1, "a")]
+
+
+def test_reallocation_keeps_loads_even(spark):
+    pick = random.Random(3)
+    zones = {"East": (9, 40), "West": (3, 0), None: (4, 7), "Lonely": (0, 5), "Flat": (5, 2)}
+    pool, worklist = [], []
+    for zone, (officers, waiting) in zones.items():
+        for officer in range(officers):
+            pool += [(zone, 100 + officer)] * pick.randint(1, 12)
+        worklist += [(zone, pick.choice([None, 7]))] * waiting
+    columns = "application_no long, zone string, officer_emp_id long"
+    held = [(n, *row) for n, row in enumerate(pool)]
+    lost = [(1000 + n, *row) for n, row in enumerate(worklist)]
+    plans = []
+    for order in (held + lost, (held + lost)[::-1]):
+        frame = spark.createDataFrame(order, columns).repartition(3)
+        plans.append(rows(reallocation.reallocation_plan(frame, frame.where("application_no >= 1000"))))
+    assert plans[0] == plans[1]
+    assert sorted((a, z, o) for a, z, o, _ in plans[0]) == sorted(lost)
+    for zone, (officers, _) in zones.items():
+        given = Counter(to for _, z, _, to in plans[0] if z == zone)
+        loads = Counter(o for _, z, o in held if z == zone)
+        assert set(given) <= set(loads) if officers else set(given) == {None}
+        total = loads + given
+        for officer in given if officers else ():
+            assert total[officer] <= min(total.values()) + 1
+
+
+def test_registered_plan_covers_the_worklist(spark):
+    base = data_dir("sf0.01")
+    plan = q.reallocation_plan(spark, base)
+    assert rows(plan.select("application_no")) == rows(q.reallocation_worklist(spark, base).select("application_no"))
+    assert plan.where("to_officer_emp_id is null and zone is not null").count() == 0
