@@ -201,7 +201,6 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, doc_id: str, text: str,
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(owner, pa.int32())), pa.array(columns[0].astype(np.int32)),
                  *map(pa.array, columns[1:])], [doc_id, "piece", "start", "length", "ids_crc32"])
-        encoder.clear()  # the worker goes on to other work
 
     return docs.select(doc_id, text).mapInArrow(
         cut, f"`{doc_id}` {kind}, piece int, start long, length long, ids_crc32 long")

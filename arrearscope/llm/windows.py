@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from arrearscope.llm.storage import written
 
 #: Text handled at once, in bytes; a longer document is a chunk of its own.
-CHUNK = 2 << 20
+CHUNK = 4 << 20
 #: A sketch has 2**BITS cells unless told otherwise, in slices of 2**SLICE that are summed
 #: apart. Its size is fixed: on a larger corpus it lets more through, and loses nothing.
 BITS, SLICE = 28, 23
