@@ -83,16 +83,18 @@ def mark_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
             shared.append(all(seen.value[(c := _cell(f(body))) >> 3] >> (c & 7) & 1 for f, seen in levels))
         return pd.DataFrame({"chars": chars, "sha": shas, "shared": shared})
 
-    rows = written(docs.select(*others, digest(text).alias("_d")).select(
-        *others, "_d.*", F.monotonically_increasing_id().alias("_row")), "text-digests")
-    order = F.struct(-F.col("chars"), F.col(doc_id).isNull(), F.col(doc_id), F.col("_row"))
+    # The other columns travel in a struct of their own, so that none clashes with the names used here.
+    rows = written(docs.select(F.struct(*others).alias("_rest"), digest(text).alias("_d")).select(
+        "_rest", "_d.*", F.monotonically_increasing_id().alias("_row")), "text-digests")
+    own = F.col("_rest").getField(doc_id)
+    order = F.struct(-F.col("chars"), own.isNull(), own.alias("id"), F.col("_row"))
     groups = rows.where("shared").groupBy("sha").agg(
         F.count("*").alias("group_size"), F.min(order).alias("_first")).where("group_size > 1").select(
-        "sha", "group_size", F.col(f"_first.{doc_id}").alias("keep_id"), F.col("_first._row").alias("_kept"))
+        "sha", "group_size", F.col("_first.id").alias("keep_id"), F.col("_first._row").alias("_kept"))
     out = join_salted(rows, groups, "sha", F.col("_row"))
     alone = F.col("_kept").isNull()
     return out.select(
-        *others, F.when(alone, F.col(doc_id)).otherwise(F.col("keep_id")).alias("keep_id"),
+        "_rest.*", F.when(alone, own).otherwise(F.col("keep_id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
         (alone | (F.col("_kept") == F.col("_row"))).alias("kept"), F.col("sha").alias("text_sha256"))
 

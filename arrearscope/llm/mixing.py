@@ -87,7 +87,7 @@ def _limits(rows: DataFrame, weights: tuple[int, ...], most: int) -> DataFrame:
         "_source", "_of")
 
 
-def _sizes(docs: DataFrame, text: str, source: str, doc_id: str, *others: str) -> DataFrame:
+def _sizes(docs: DataFrame, text: str, source: str, doc_id: str, *others: Column) -> DataFrame:
     words = F.size(F.split(F.concat(F.lit(" "), F.coalesce(F.col(text), F.lit("")), F.lit(" ")), SPACE + "+")) - 2
     return written(docs.select(*others, words.cast("long").alias("size"), F.col(source).cast("string").alias("_source"),
                                _hash(doc_id).alias("hash")), "document-sizes")
@@ -108,10 +108,11 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sou
     """
     facts = ("size", "source_size", "target", "taken", "copies")
     others = [c for c in docs.columns if c != text and c not in facts]
-    rows = _sizes(docs, text, source, doc_id, *others)
+    # The other columns travel in a struct of their own, so that none clashes with the names used here.
+    rows = _sizes(docs, text, source, doc_id, F.struct(*others).alias("_rest"))
     limits = _limits(rows, weights, most)
     return rows.join(limits, rows["_source"].eqNullSafe(limits["_of"])).withColumn("copies", F.expr(COPIES)).withColumn(
-        "taken", F.col("copies") * F.col("size")).select(*others, *facts)
+        "taken", F.col("copies") * F.col("size")).select("_rest.*", *facts)
 
 
 def take_mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source",

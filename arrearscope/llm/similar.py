@@ -216,9 +216,10 @@ def group_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", s
     if others == [doc_id]:
         return found.select(F.when(F.col("_id") != LAST, F.col("_id")).alias(doc_id), "n_shingles",
                             F.when(F.col("component_id") != LAST, F.col("component_id")).alias("component_id"))
-    named = docs.withColumn("_id", F.coalesce(F.col(doc_id).cast("long"), F.lit(LAST)))
+    named = docs.select(F.struct(*others).alias("_rest"),
+                        F.coalesce(F.col(doc_id).cast("long"), F.lit(LAST)).alias("_id"))
     return named.join(found.dropDuplicates(["_id"]), "_id", "left").select(
-        *others, "n_shingles", F.when(F.col("component_id") != LAST, F.col("component_id")).alias("component_id"))
+        "_rest.*", "n_shingles", F.when(F.col("component_id") != LAST, F.col("component_id")).alias("component_id"))
 
 
 def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import os
 import random
 import re
 import textwrap
+import time
 import zlib
 from collections import defaultdict
 
@@ -22,7 +23,7 @@ from arrearscope.llm.licences import RULES, find_licences
 from arrearscope.llm.mixing import mix_sources, take_mix
 from arrearscope.llm.outliers import reject_outliers, text_statistics
 from arrearscope.llm.packing import pack_documents, pack_lengths
-from arrearscope.llm.pages import extract_text
+from arrearscope.llm.pages import extract_text, page_lines, shared_lines
 from arrearscope.llm.passages import remove_passages
 from arrearscope.llm.similar import group_similar
 from arrearscope.llm.substrings import remove_substrings
@@ -201,7 +202,7 @@ def test_licences(spark):
 def test_licences_in_wrapped_texts(spark):
     texts = [(licence.replace("{v}", v), " ".join(sentences).replace("{v}", v))
              for licence, versions, sentences in RULES for v in versions or ("",)]
-    wrapped = [(name, between.join(textwrap.wrap(text, width)))
+    wrapped = [(name, between.join(textwrap.wrap(text, width, break_long_words=False)))  # web addresses stay whole
                for name, text in texts for width, between in ((80, "\n"), (30, "\r\n"), (60, "\n * "))]
     # A line may also hold the sentence alone, between others without a final point.
     wrapped += [(name, f"Some title\n{text}\nmore prose") for name, text in texts]
@@ -209,6 +210,41 @@ def test_licences_in_wrapped_texts(spark):
     assert by_id(find_licences(docs), "licences") == {i: ([name],) for i, (name, _) in enumerate(wrapped)}
 
 
+def test_licences_as_files_state_them(spark):
+    texts = {
+        "LGPL-2.1-or-later": """/*
+ * This library is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU Lesser General Public
+ * License as published by the Free Software Foundation; either
+ * version 2.1 of the License, or (at your option) any later version.
+ */""",
+        "AGPL-3-or-later": """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU Affero General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.""",
+        "BSD-3-Clause": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.""",
+        "GPL-2.0-only": "// SPDX-License-Identifier: GPL-2.0-only\nint main() {}",
+    }
+    texts["BSD-2-Clause"] = texts["BSD-3-Clause"].split("\n\n3.")[0]
+    names = [*texts, "MIT", "ISC"]
+    rows = [(None, texts.get(name, f"Header\nSPDX-License-Identifier: {name}")) for name in names]
+    rows += [(None, "this\n***\n" * 20_000), (None, "This program is free software."), (None, "")]
+    found = find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.licences for r in found if r.licences) == sorted([name] for name in names)
+
+
 def test_page_text(spark):
     pages = [
         (1, "https://a.example/x/1", "<nav>Menu</nav><article><h1>A &amp; B</h1><p>one\n two<p class='ad'>buy</article>"),
@@ -221,6 +257,53 @@ def test_page_text(spark):
                      5: ("alone", 5)}
 
 
+def test_articles_lose_only_what_all_neighbours_have(spark):
+    # Copies of one page, a passage that some pages quote, and a line that the host adds to each article.
+    pages = [(i, f"https://a.example/{i:02}?from=feed", f"<article><h1>Story {i}</h1><p>Part {i}</p>"
+              f"{'<p>A known quotation</p>' if i % 3 else ''}<p>Read more of our stories</p></article>") for i in range(40)]
+    pages += [(100 + i, f"https://a.example/20/{i}", pages[20][2]) for i in range(60)]
+    pages += [(200, "https://b.example/1", "<article><p>Read more of our stories</p></article>")]
+    found = {r.page_id: r.text for r in extract_text(
+        spark.createDataFrame(pages, "page_id long, url string, html string").repartition(4)).collect()}
+    expected = {i: f"Story {i}\nPart {i}" + "\nA known quotation" * (i % 3 > 0) for i in range(40)}
+    assert found == expected | {100 + i: expected[20] for i in range(60)} | {200: "Read more of our stories"}
+
+
+@pytest.mark.parametrize(("html", "lines"), [
+    ("<article>one<svg/><p>two</article>", ["one", "two"]),
+    ("<article class='post related'><p>x</article>", ["x"]),
+    ("<article>t<article class='comment odd'>c</article></article>", ["t"]),
+    ("<article><p title='1 > 0'>a < b</p><img alt=it's>c</article>", ["a < b", "c"]),
+    ("<article>x" + "<a href='" * 200_000, ["x"]), ("<article>x" + "<b " * 400_000, ["x"]),
+    ("<article>x" + "<script></script" * 100_000, ["x"]), ("", []), (None, [])])
+def test_page_lines_of_odd_pages(html, lines):
+    begin = time.process_time()
+    assert [text for text, inside in page_lines(html) if inside] == lines
+    assert time.process_time() - begin < 5
+
+
+def test_shared_lines_are_a_longest_common_subsequence():
+    pick = random.Random(6)
+    for _ in range(300):
+        a, b = ([pick.randrange(4) for _ in range(pick.randrange(9))] for _ in range(2))
+        longest = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+        for i, x in enumerate(a):
+            for j, y in enumerate(b):
+                longest[i + 1][j + 1] = longest[i][j] + 1 if x == y else max(longest[i][j + 1], longest[i + 1][j])
+        found, rest = shared_lines(a, b), iter(b)
+        assert len(found) == longest[-1][-1] and found == sorted(set(found)) and all(a[i] in rest for i in found)
+
+
+@pytest.mark.parametrize("operator", [mark_copies, group_similar, mix_sources])
+def test_clashing_columns_are_kept(spark, operator):
+    names = ["sha", "chars", "shared", "hash", "left", "below", "whole", "target_", "root", "digest", "rep"]
+    docs = spark.createDataFrame([(i, "some words " * i, "a", *range(len(names)), 9) for i in range(5)],
+                                 "doc_id long, text string, source string, "
+                                 + ", ".join(f"{n} int" for n in names) + ", n_shingles int")
+    rows = operator(docs).select(*names).collect()
+    assert [tuple(r) for r in rows] == [tuple(range(len(names)))] * 5
+
+
 def test_stages_decide_by_row(spark):
     pick = random.Random(4)
     prose = [" ".join(pick.choices(["rain", "falls", "on", "quiet", "hills", "today", "again", "we", "wait"], k=80))
@@ -242,3 +325,7 @@ def test_stages_decide_by_row(spark):
                                       mix_sources, find_licences])
 def test_empty_table(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_no_pages(spark):
+    assert extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
