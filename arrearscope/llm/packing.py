@@ -8,24 +8,24 @@ plan is made on the number of pieces of each length, a table of at most
 from __future__ import annotations
 
 import functools
+import json
 import os
-import re
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from math import ceil
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from arrearscope.llm.storage import documents, written
 
-#: Text chunks whose tokens a worker remembers; beyond it, it starts afresh.
-REMEMBERED = 600_000
-#: Characters of text whose unknown chunks are encoded together.
-PORTION = 1 << 20
+#: How byte-level vocabularies cut a text before they merge bytes.
+BYTE_LEVEL = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Ranks within a length are counted in this many parts, so that a common length fits many tasks.
 PARTS = 64
 
@@ -136,45 +136,59 @@ def pack_lengths(counts: dict[int, int], capacity: int, nodes: int = 20_000) ->
     return best
 
 
-class ChunkEncoder(dict):
-    """Token ids of texts, encoded chunk by chunk; maps each chunk to its ids' bytes.
+def _fast_encoding(tokenizer_file: str) -> tiktoken.Encoding | None:
+    """The vocabulary as tiktoken reads it, or null if it is none that tiktoken can run.
 
-    Byte-level vocabularies start a new word at a blank before another character,
-    so chunks cut there have the same tokens alone as in the text.
+    That needs byte-level merges whose ids rise in the order of the merges.
+    """
+    with open(tokenizer_file, encoding="utf-8") as file:
+        settings = json.load(file)
+    model, cut, added = settings["model"], settings["pre_tokenizer"] or {}, settings["added_tokens"]
+    if (settings["normalizer"] or model["type"] != "BPE" or model.get("ignore_merges") or cut.get("type") != "ByteLevel"
+            or cut["add_prefix_space"] or not cut.get("use_regex", True)
+            or any(token["single_word"] or token["lstrip"] or token["rstrip"] for token in added)):
+        return None
+    # Such files write each byte as a character: printable ones as themselves, the others from 256 on.
+    shown = [b for b in range(256) if chr(b).isprintable() and b != 32]
+    hidden = [b for b in range(256) if b not in shown]
+    value = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    pairs = ["".join(pair.split(" ") if isinstance(pair, str) else pair) for pair in model["merges"]]
+    ids = [model["vocab"][token] for token in (*value, *pairs) if token in model["vocab"]]
+    merged = ids[len(value):]
+    if len(ids) != len(value) + len(pairs) or merged != sorted(set(merged)):
+        return None
+    ranks = {bytes(value[c] for c in token): i for token, i in zip((*value, *pairs), ids)}
+    return tiktoken.Encoding(os.path.basename(tokenizer_file), pat_str=BYTE_LEVEL, mergeable_ranks=ranks,
+                             special_tokens={token["content"]: token["id"] for token in added})
+
+
+class TextEncoder:
+    """Token ids of texts for a vocabulary file of the tokenizers library, as packed 32-bit numbers.
+
+    tiktoken gives the same ids in a third of the time, and needs no memory of
+    earlier texts. It gives up on millions of blanks in a row; those texts, and
+    vocabularies it can't run, go to the tokenizers library.
     """
 
     def __init__(self, tokenizer_file: str):
-        super().__init__()
-        from tokenizers import Tokenizer
-
-        self.encoder = Tokenizer.from_file(tokenizer_file)
-        self.chunks = re.compile(r"(?= \S)").split
-
-    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
-        """Token ids of each text in turn, as packed numbers; null texts have none."""
-        held, size = [], 0
-        for text in texts:
-            held.append(self.chunks(text) if text else [])
-            size += len(text or "")
-            if size >= PORTION:
-                yield from self._ids(held)
-                held, size = [], 0
-        yield from self._ids(held)
-
-    def _ids(self, texts: list[list[str]]) -> list[bytes]:
-        if len(self) > REMEMBERED:
-            self.clear()
-        new = list(set().union(*texts).difference(self))
-        for chunk, found in zip(new, self.encoder.encode_batch_fast(new, add_special_tokens=False)):
-            self[chunk] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self.__getitem__, chunks)) for chunks in texts]
+        self.fast = _fast_encoding(tokenizer_file)
+        self.complete = functools.cache(lambda: Tokenizer.from_file(tokenizer_file))
+
+    def encode(self, text: str | None) -> bytes:
+        """Ids of `text`; null texts have none."""
+        if self.fast:
+            try:
+                return self.fast.encode_to_numpy(text or "", allowed_special="all").astype("<u4").tobytes()
+            except ValueError:
+                pass
+        return np.array(self.complete().encode(text or "", add_special_tokens=False).ids, "<u4").tobytes()
 
 
 @functools.lru_cache(maxsize=1)
-def _encoder(tokenizer_file: str) -> ChunkEncoder:
+def _encoder(tokenizer_file: str) -> TextEncoder:
     # A task has one core; the library would start a thread for each of the machine's.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return ChunkEncoder(tokenizer_file)
+    return TextEncoder(tokenizer_file)
 
 
 def cut_documents(docs: DataFrame, tokenizer_file: str, doc_id: str, text: str, capacity: int,
@@ -189,8 +203,8 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, doc_id: str, text: str,
         encoder, last = _encoder(tokenizer_file), np.array([end], "<u4").tobytes()
         for batch in batches:
             owner, rows = [], []
-            for i, ids in enumerate(encoder.encode(batch.column(1).to_pylist())):
-                ids += last
+            for i, text in enumerate(batch.column(1)):
+                ids = encoder.encode(text.as_py()) + last
                 size, at, piece = len(ids) // 4, 0, 0
                 while at < size:
                     stop = at + ((size - at) % capacity or capacity)

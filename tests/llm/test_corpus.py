@@ -22,7 +22,7 @@ from arrearscope.llm.exact import mark_copies
 from arrearscope.llm.licences import RULES, find_licences
 from arrearscope.llm.mixing import mix_sources, take_mix
 from arrearscope.llm.outliers import reject_outliers, text_statistics
-from arrearscope.llm.packing import pack_documents, pack_lengths
+from arrearscope.llm.packing import TextEncoder, pack_documents, pack_lengths
 from arrearscope.llm.pages import extract_text, page_lines, shared_lines
 from arrearscope.llm.passages import remove_passages
 from arrearscope.llm.similar import group_similar
@@ -177,6 +177,20 @@ def test_packing_round_trip(docs, rows):
         assert all(zlib.crc32(ids[p.start:p.start + p.length].tobytes()) == p.ids_crc32 for p in own.itertuples())
 
 
+def test_encoder_gives_the_ids_of_the_library():
+    from tokenizers import Tokenizer
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    library, encoder = Tokenizer.from_file(file), TextEncoder(file)
+    assert encoder.fast
+    characters = [chr(c) for c in range(0x30000) if not 0xD800 <= c < 0xE000]
+    texts = ["".join(f"a{c} b{c}1 {c}{c} !{c} \n" for c in characters[i:i + 4096])
+             for i in range(0, len(characters), 4096)]
+    texts += ["", "it's <|endoftext|> <|endoftext|>they'll", "a" * 100_000, " " * 2_000_000 + "x", "\n \t" * 500_000]
+    for text in texts:
+        assert encoder.encode(text) == np.array(library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
 def test_packing_reaches_the_bound():
     plan = pack_lengths({6: 4, 4: 2, 3: 2, 2: 3, 1: 1}, 10)
     assert sum(times for _, times in plan) == 5
