@@ -1,9 +1,11 @@
 """Removal of byte passages that an earlier document already has, by suffix sorting.
 
 Every stretch of `size` bytes holds an anchor, chosen by its content alone, so
-equal stretches choose equal anchors. Stretches are cut into pieces by anchor,
-pieces of one anchor meet in one shard, and an external suffix sort of the shard
-brings equal stretches together. Pieces whose anchor occurs once are left out.
+equal stretches choose equal anchors at equal distances. Neighbouring stretches
+around one anchor form a piece; the bytes that all of them share are its core.
+Pieces of one core meet in one shard, and an external suffix sort of the shard
+brings equal stretches together. Pieces whose core occurs once are left out, and
+a frequent anchor is spread over as many shards as it has surroundings.
 """
 
 from __future__ import annotations
@@ -22,6 +24,10 @@ from arrearscope.llm.windows import _BYTES, chunks, repeat_sketch, repeated, run
 
 #: Bytes of an anchor.
 ANCHOR = 16
+#: Distances from stretch to anchor that one piece spans; fewer make longer cores, but more pieces.
+SPAN = 18
+#: Binary logarithm of the sketch's cells. Pieces that share a cell by chance are sorted for nothing.
+CELLS = 30
 #: Shards per task; each is sorted on its own.
 SHARDS = 16
 #: Bytes of pieces a task collects before it compresses and sends them, shard by shard.
@@ -41,10 +47,10 @@ def runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Pieces:
-    """The stretches of `size` bytes of a chunk, grouped by anchor.
+    """The stretches of `size` bytes of a chunk, grouped by anchor and distance to it.
 
     For each group: doc, first stretch (`start`, within the document), `count` of
-    stretches, `at` (position in `data`) and the anchor's hash.
+    stretches, `at` (position in `data`) and the core's hash.
     """
 
     def __init__(self, part: list[bytes], size: int):
@@ -54,7 +60,8 @@ class Pieces:
         counts = np.maximum(lengths - size + 1, 0)
         first = spread(offsets, counts)
         grams = np.arange(max(0, len(self.data) - ANCHOR + 1))
-        hashes = run_hashes(_BYTES[self.data], grams, grams + ANCHOR)
+        values = _BYTES[self.data]
+        hashes = run_hashes(values, grams, grams + ANCHOR)
         # Least upper half of the hash in each stretch, the leftmost of equal ones.
         least = (hashes & np.uint64(0xFFFFFFFF00000000)) | grams.astype(np.uint64)
         width, span = size - ANCHOR + 1, 1
@@ -64,11 +71,16 @@ class Pieces:
         least = np.minimum(least[:len(least) - (width - span)], least[width - span:])
         anchor = (least[first] & np.uint64(0xFFFFFFFF)).astype(np.int64)
         owner = np.repeat(np.arange(len(part)), counts)
-        new = np.flatnonzero(np.r_[True, (anchor[1:] != anchor[:-1]) | (owner[1:] != owner[:-1])][:len(anchor)])
+        band = (anchor - first) // SPAN
+        new = np.flatnonzero(np.r_[True, (anchor[1:] != anchor[:-1]) | (owner[1:] != owner[:-1])
+                                   | (band[1:] != band[:-1])][:len(anchor)])
         self.doc, self.at = owner[new], first[new]
         self.start = self.at - offsets[self.doc]
         self.count = np.diff(np.r_[new, len(anchor)])
-        self.hash = hashes[anchor[new]]
+        # The core runs from the last stretch's start to the first one's end, had the piece its full span.
+        nearest = band[new] * SPAN
+        farthest = np.minimum(nearest + SPAN, size - ANCHOR + 1) - 1
+        self.hash = run_hashes(values, anchor[new] - nearest, anchor[new] - farthest + size)
 
 
 KINDS = {"shard": pa.int32(), "starts": pa.binary(), "rows": pa.binary(), "runs": pa.binary(), "ids": pa.binary(),
@@ -125,48 +137,59 @@ def _repeats(ids: np.ndarray, rows: np.ndarray, starts: np.ndarray, counts: np.n
 
 def _seen_before(texts: DataFrame, size: int, tasks: int) -> DataFrame:
     """Per document, ranges of stretches that also start in a document with a smaller id."""
-    sketch = repeat_sketch(texts, lambda part: Pieces(part, size).hash)
+    sketch = repeat_sketch(texts, lambda part: Pieces(part, size).hash, CELLS)
     shards = tasks * SHARDS
     schema = "shard int, starts binary, rows binary, runs binary, ids binary, counts binary, data binary"
 
+    def settled(rows: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        done = packed(rows % tasks, rows, _ranges(starts, starts + counts))
+        empty = pa.nulls(len(done), pa.binary())
+        return pa.RecordBatch.from_arrays([*done.columns[:len(FOUND)], empty, empty, empty], list(KINDS))
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Pieces by shard. Of equal pieces in a chunk only the smallest id's are still in question."""
+        """Pieces by shard. Of equal pieces in a task only the smallest id's are still in question."""
         waiting: dict[int, list[tuple[np.ndarray, ...]]] = {}
         collected = 0
 
-        def send() -> pa.RecordBatch:
-            out = []
+        def send() -> Iterator[pa.RecordBatch]:
+            out, done = [], []
             for number, parts in waiting.items():
-                starts, rows, owners, counts, data = map(np.concatenate, zip(*parts))
-                out.append((number, starts.astype("<u4").tobytes(), _squeezed(np.diff(rows, prepend=0)), None,
-                            _squeezed(np.diff(owners, prepend=0)), counts.astype("<u1").tobytes(), _squeezed(data)))
+                starts, rows, owners, counts, bodies, data = map(np.concatenate, zip(*parts))
+                seen, kept = later_copies(bodies, owners)
+                done.append((rows[seen], starts[seen], counts[seen]))
+                kept.sort()
+                lengths = counts + size - 1
+                data = data[spread((np.cumsum(lengths) - lengths)[kept], lengths[kept])]
+                out.append((number, starts[kept].astype("<u4").tobytes(), _squeezed(np.diff(rows[kept], prepend=0)),
+                            None, _squeezed(np.diff(owners[kept], prepend=0)), counts[kept].astype("<u1").tobytes(),
+                            _squeezed(data)))
             waiting.clear()
-            columns = list(zip(*out)) or [()] * len(KINDS)
-            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, KINDS.values())], list(KINDS))
+            if out:
+                yield settled(*map(np.concatenate, zip(*done)))
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), KINDS.values())],
+                                                 list(KINDS))
 
         for ids, rows, part in chunks(batches):
             p = Pieces(part, size)
             maybe = np.flatnonzero(repeated(sketch.value, p.hash))
             body = run_hashes(_BYTES[p.data], p.at[maybe], p.at[maybe] + p.count[maybe] + size - 1)
             seen, kept = later_copies(body, ids[p.doc[maybe]])
-            seen, kept = maybe[seen], maybe[kept]
-            row = rows[p.doc[seen]]
-            done = packed(row % tasks, row, _ranges(p.start[seen], p.start[seen] + p.count[seen]))
+            body, seen, kept = body[kept], maybe[seen], maybe[kept]
+            yield settled(rows[p.doc[seen]], p.start[seen], p.count[seen])
             shard = (p.hash[kept] % np.uint64(shards)).astype(np.int32)
             order = np.argsort(shard, kind="stable")
-            kept, cuts = kept[order], np.searchsorted(shard[order], np.arange(shards + 1))
+            body, kept, cuts = body[order], kept[order], np.searchsorted(shard[order], np.arange(shards + 1))
             for number in np.flatnonzero(np.diff(cuts)).tolist():
-                own = kept[cuts[number]:cuts[number + 1]]
+                here = slice(cuts[number], cuts[number + 1])
+                own = kept[here]
                 data = p.data[spread(p.at[own], p.count[own] + size - 1)]
                 waiting.setdefault(number, []).append(
-                    (p.start[own], rows[p.doc[own]], ids[p.doc[own]], p.count[own], data))
+                    (p.start[own], rows[p.doc[own]], ids[p.doc[own]], p.count[own], body[here], data))
                 collected += len(data)
             if collected >= COLLECTED:
-                yield send()
+                yield from send()
                 collected = 0
-            empty = pa.nulls(len(done), pa.binary())
-            yield pa.RecordBatch.from_arrays([*done.columns[:len(FOUND)], empty, empty, empty], list(KINDS))
-        yield send()
+        yield from send()
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Shards follow one another, so a task holds one at a time."""
