@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrearscope.llm.storage import documents, numbered_rows
-from arrearscope.llm.windows import Words, chunks, repeat_sketch, repeated
+from arrearscope.llm.windows import Words, chunks, repeat_sketch, repeated, tidy
 
 LAST = (1 << 63) - 1
 #: Binary logarithm of the sketch's cells, of one bit each.
@@ -102,7 +102,7 @@ def per_document(found: DataFrame, tasks: int, kind: str = "<u4") -> DataFrame:
         if rows:
             yield by_document(np.concatenate(rows), np.concatenate(starts), kind)
 
-    return found.repartition(tasks, "bucket").mapInArrow(gather, "_number long, starts binary")
+    return found.repartition(tasks, "bucket").mapInArrow(tidy(gather), "_number long, starts binary")
 
 
 def _seen_before(texts: DataFrame, size: int, tasks: int) -> DataFrame:
@@ -142,8 +142,8 @@ def _seen_before(texts: DataFrame, size: int, tasks: int) -> DataFrame:
             row = np.concatenate(rows)[seen]
             yield packed(row % tasks, row, np.concatenate(starts)[seen]).select(FOUND)
 
-    found = texts.mapInArrow(candidates, PACKED + ", ids binary, hashes binary").repartition(
-        tasks, "bucket").mapInArrow(compare, PACKED)
+    found = texts.mapInArrow(tidy(candidates), PACKED + ", ids binary, hashes binary").repartition(
+        tasks, "bucket").mapInArrow(tidy(compare), PACKED)
     return per_document(found, tasks)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from arrearscope.llm.components import connected
 from arrearscope.llm.passages import LAST, numbered
 from arrearscope.llm.storage import documents, join_salted, written
-from arrearscope.llm.windows import Words, chunks, common, mix, repeat_sketch, repeated, run_hashes
+from arrearscope.llm.windows import Words, chunks, common, mix, repeat_sketch, repeated, run_hashes, tidy
 
 #: Documents of one group that a task compares at once; larger groups are compared in pairs of blocks.
 BLOCK = 4096
@@ -160,7 +160,7 @@ def group_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", s
                 [pa.array(ids), pa.array(counts.astype(np.int64)), pa.array(digests, pa.binary()),
                  pa.array(bodies, pa.binary())], ["_id", "n_shingles", "digest", "body"])
 
-    rows = written(texts.mapInArrow(sets, "_id long, n_shingles long, digest binary, body binary"), "shingle-sets")
+    rows = written(texts.mapInArrow(tidy(sets), "_id long, n_shingles long, digest binary, body binary"), "shingle-sets")
     classes = written(rows.where("digest is not null").groupBy("digest").agg(
         F.min("_id").alias("rep"), F.count("*").alias("_n"), F.first("n_shingles").alias("n_shingles"),
         F.first("body", ignorenulls=True).alias("body")), "shingle-classes")
@@ -179,7 +179,7 @@ def group_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", s
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)),
                                                   pa.array(np.concatenate(owners).astype(np.int64))], ["gram", "rep"])
 
-    shared = classes.select("rep", "n_shingles", "body").mapInArrow(rare, "gram long, rep long")
+    shared = classes.select("rep", "n_shingles", "body").mapInArrow(tidy(rare), "gram long, rep long")
     least = shared.groupBy("gram").agg(F.min("rep").alias("a"), F.max("rep").alias("_most")).where("a < _most")
     groups = written(connected(shared.join(least, "gram").select("a", F.col("rep").alias("b"))), "shingle-groups")
     sketch.destroy()  # all that was read off it is written
@@ -205,7 +205,7 @@ def group_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", s
             np.minimum.at(least, root, ids)
             yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(least[root])], ["a", "b"])
 
-    links = compared.repartition(tasks, "task").mapInArrow(link, "a long, b long")
+    links = compared.repartition(tasks, "task").mapInArrow(tidy(link), "a long, b long")
     merged = classes.select("digest", "rep", "_n").join(
         connected(links), F.col("rep") == F.col("node"), "left").where("_n > 1 or root is not null").select(
         "digest", F.coalesce("root", "rep").alias("root"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from arrearscope.llm.passages import FOUND, LAST, PACKED, later_copies, numbered, packed, per_document
 from arrearscope.llm.storage import documents, numbered_rows
 from arrearscope.llm.suffixes import equal_windows, packed_symbols, suffix_order
-from arrearscope.llm.windows import _BYTES, chunks, repeat_sketch, repeated, run_hashes
+from arrearscope.llm.windows import _BYTES, chunks, repeat_sketch, repeated, run_hashes, tidy
 
 #: Bytes of an anchor.
 ANCHOR = 16
@@ -217,8 +217,8 @@ def _seen_before(texts: DataFrame, size: int, tasks: int) -> DataFrame:
             rows, ranges = (np.concatenate(column) for column in zip(*found))
             yield packed(rows % tasks, rows, ranges).select(FOUND)
 
-    found = texts.mapInArrow(cut, schema).repartition(tasks, "shard").sortWithinPartitions("shard").mapInArrow(
-        sort, PACKED)
+    found = texts.mapInArrow(tidy(cut), schema).repartition(tasks, "shard").sortWithinPartitions("shard").mapInArrow(
+        tidy(sort), PACKED)
     return per_document(found, tasks, "<u8")
 
 

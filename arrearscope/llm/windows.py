@@ -6,6 +6,7 @@ vector operations.
 
 from __future__ import annotations
 
+import ctypes
 import zlib
 from collections.abc import Callable, Iterator
 from functools import cached_property
@@ -95,6 +96,22 @@ def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.n
         yield ordered(rows)
 
 
+def tidy(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+         ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """`work`, returning freed memory to the system after each task.
+
+    Workers outlive their tasks; else idle ones keep what the largest chunk took.
+    """
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only in the GNU C library
+        if trim:
+            trim(0)
+
+    return task
+
+
 class Sketch:
     """Bits of the cells that two or more hashes fall into, and of common ones.
 
@@ -155,8 +172,8 @@ def repeat_sketch(texts: DataFrame, hashes: Callable[[list[bytes]], np.ndarray],
             yield pa.RecordBatch.from_arrays(
                 [pa.array([number], pa.int32()), *(pa.array([b]) for b in bits)], ["slice", "repeated", "common"])
 
-    parts = written(texts.mapInArrow(count, "slice int, width int, gaps binary").repartition("slice").mapInArrow(
-        add, "slice int, repeated binary, common binary"), "repeat-sketch")
+    parts = written(texts.mapInArrow(tidy(count), "slice int, width int, gaps binary").repartition("slice").mapInArrow(
+        tidy(add), "slice int, repeated binary, common binary"), "repeat-sketch")
     return texts.sparkSession.sparkContext.broadcast(Sketch(size, [tuple(row) for row in parts.collect()]))
 
 
