@@ -28,6 +28,8 @@ ANCHOR = 16
 SPAN = 18
 #: Binary logarithm of the sketch's cells. Pieces that share a cell by chance are sorted for nothing.
 CELLS = 30
+#: Text handled at once, in bytes: each takes some hundred bytes of memory.
+CHUNK = 1 << 20
 #: Shards per task; each is sorted on its own.
 SHARDS = 16
 #: Bytes of pieces a task collects before it compresses and sends them, shard by shard.
@@ -70,7 +72,8 @@ class Pieces:
             span *= 2
         least = np.minimum(least[:len(least) - (width - span)], least[width - span:])
         anchor = (least[first] & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        owner = np.repeat(np.arange(len(part)), counts)
+        del grams, hashes, least
+        owner = np.repeat(np.arange(len(part), dtype=np.int32), counts)
         band = (anchor - first) // SPAN
         new = np.flatnonzero(np.r_[True, (anchor[1:] != anchor[:-1]) | (owner[1:] != owner[:-1])
                                    | (band[1:] != band[:-1])][:len(anchor)])
@@ -137,7 +140,7 @@ def _repeats(ids: np.ndarray, rows: np.ndarray, starts: np.ndarray, counts: np.n
 
 def _seen_before(texts: DataFrame, size: int, tasks: int) -> DataFrame:
     """Per document, ranges of stretches that also start in a document with a smaller id."""
-    sketch = repeat_sketch(texts, lambda part: Pieces(part, size).hash, CELLS)
+    sketch = repeat_sketch(texts, lambda part: Pieces(part, size).hash, CELLS, 2 * CHUNK)
     shards = tasks * SHARDS
     schema = "shard int, starts binary, rows binary, runs binary, ids binary, counts binary, data binary"
 
@@ -169,7 +172,7 @@ def _seen_before(texts: DataFrame, size: int, tasks: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), KINDS.values())],
                                                  list(KINDS))
 
-        for ids, rows, part in chunks(batches):
+        for ids, rows, part in chunks(batches, CHUNK):
             p = Pieces(part, size)
             maybe = np.flatnonzero(repeated(sketch.value, p.hash))
             body = run_hashes(_BYTES[p.data], p.at[maybe], p.at[maybe] + p.count[maybe] + size - 1)

@@ -72,8 +72,9 @@ class Words:
         return first, run_hashes(self.hash, first, first + size)
 
 
-def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, list[bytes]]]:
-    """Ids, row numbers and texts of documents in order of id, some CHUNK bytes at a time.
+def chunks(batches: Iterator[pa.RecordBatch], chunk: int = CHUNK
+           ) -> Iterator[tuple[np.ndarray, np.ndarray, list[bytes]]]:
+    """Ids, row numbers and texts of documents in order of id, some `chunk` bytes at a time.
 
     Batches hold id, text and perhaps row number, else the id stands for it. Null texts are empty.
     """
@@ -89,7 +90,7 @@ def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.n
         for doc, number, text in zip(batch.column(0).to_pylist(), numbers, batch.column(1)):
             rows.append((doc, number, (text.as_py() or "").encode()))
             size += len(rows[-1][2])
-            if size >= CHUNK:
+            if size >= chunk:
                 yield ordered(rows)
                 rows, size = [], 0
     if rows:
@@ -138,7 +139,8 @@ class Sketch:
         return bits.reshape(-1)
 
 
-def repeat_sketch(texts: DataFrame, hashes: Callable[[list[bytes]], np.ndarray], size: int = BITS) -> Broadcast:
+def repeat_sketch(texts: DataFrame, hashes: Callable[[list[bytes]], np.ndarray], size: int = BITS,
+                  chunk: int = CHUNK) -> Broadcast:
     """Bits of the cells that two or more of all the texts' hashes fall into, and of common ones.
 
     `texts` has the columns of `chunks`. Each task counts its own windows, the
@@ -146,7 +148,7 @@ def repeat_sketch(texts: DataFrame, hashes: Callable[[list[bytes]], np.ndarray],
     them, reach the driver and the workers.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for *_, part in chunks(batches):
+        for *_, part in chunks(batches, chunk):
             cells = np.sort(hashes(part) >> np.uint64(64 - size))
             cells = cells[np.r_[True, True, cells[2:] != cells[:-2]][:len(cells)]]  # two are as good as more
             cuts = np.searchsorted(cells, np.arange(0, (1 << size) + 1, 1 << SLICE, dtype=np.uint64))
