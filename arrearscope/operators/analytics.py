@@ -87,9 +87,9 @@ def dialer_connect_rate_by_zone(pool: DataFrame) -> DataFrame:
     )
 
 
-def days_since_last_contact(pool: DataFrame, latest: DataFrame, as_of: dt.date) -> DataFrame:
+def days_since_last_contact(pool: DataFrame, activity: DataFrame, as_of: dt.date) -> DataFrame:
     """Per pool account: the day of its latest contact and the days since."""
-    last = latest.select("application_no", F.to_date("activity_ts").alias("last_contact_date"))
+    last = activity.groupBy("application_no").agg(F.to_date(F.max("activity_ts")).alias("last_contact_date"))
     return pool.select("application_no", "officer_emp_id", "zone").join(last, "application_no", "left").select(
         "application_no", "officer_emp_id", "zone", "last_contact_date",
         F.datediff(F.lit(as_of), F.col("last_contact_date")).cast("int").alias("days_since_contact"),

@@ -88,10 +88,14 @@ def input_null_profile(tables: dict[str, DataFrame]) -> DataFrame:
 
 def duplicate_contact_audit(contact_log: DataFrame) -> DataFrame:
     """Contacts logged more than once: rows equal in every column but row_no
-    (nulls equal to nulls), one row per group with its first row_no."""
-    content = [c for c in contact_log.columns if c != "row_no"]
+    (nulls equal to nulls), one row per group with its first row_no.
+
+    Remarks and other long texts travel as one digest per row.
+    """
+    key = ["application_id", "call_date", "call_time"]
+    content = F.to_json(F.array(*[F.col(c).cast("string") for c in contact_log.columns if c not in (*key, "row_no")]))
     return (
-        contact_log.groupBy(*content)
+        contact_log.groupBy(*key, F.unhex(F.sha2(content, 256)).alias("_content"))
         .agg(F.min("row_no").alias("first_row_no"), F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
         .select("first_row_no", "application_id", "call_date", "call_time", "copies")

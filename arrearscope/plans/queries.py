@@ -296,7 +296,7 @@ def dialer_connect_rate_by_zone(spark: SparkSession, base_dir: str, as_of=None)
 def days_since_last_contact(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """Latest contact day of each pool account and the days since."""
     run = _run(spark, base_dir, as_of)
-    return analytics.days_since_last_contact(run.pool, act.latest_contact(run.activity), run.as_of)
+    return analytics.days_since_last_contact(run.pool, run.activity, run.as_of)
 
 
 def uncontacted_accounts_by_officer(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:

@@ -8,6 +8,7 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pyspark.sql.functions as F
 
+from arrearscope.operators import audits
 from arrearscope.operators import presentation, propensity
 from arrearscope.plans import queries as q
 from arrearscope.sources.schemas import INPUT_TABLES
@@ -152,3 +153,12 @@ def test_propensity_model_held_out_accuracy(spark):
     auc = wins / (len(pos) * len(neg))
     assert auc > 0.75, auc
     assert pd.Series(frame.paid_probability).between(0, 1).all()
+
+
+def test_repeated_contacts_differ_by_null_and_by_where_a_text_ends(spark):
+    # Made-up contacts: only the first two agree in every column.
+    schema = "row_no long, application_id long, call_date date, call_time string, disposition string, remarks string"
+    rows = [(4, 1, None, None, "ab", None), (2, 1, None, None, "ab", None), (3, 1, None, None, "ab", ""),
+            (5, 1, None, None, "a", "b"), (6, 1, None, None, None, "ab"), (7, None, None, None, "ab", None)]
+    found = audits.duplicate_contact_audit(spark.createDataFrame(rows, schema)).collect()
+    assert [tuple(r) for r in found] == [(2, 1, None, None, 2)]
