@@ -8,8 +8,7 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pyspark.sql.functions as F
 
-from arrearscope.operators import audits
-from arrearscope.operators import presentation, propensity
+from arrearscope.operators import audits, presentation, propensity
 from arrearscope.plans import queries as q
 from arrearscope.sources.schemas import INPUT_TABLES
 from tests.conftest import data_dir
