@@ -1,10 +1,11 @@
 """Near-duplicate documents: an exact join on the Jaccard similarity of word n-grams.
 
 Two similar documents share most of their n-grams, so a document most of whose
-n-grams are unique in the corpus has no partner; a sketch of repeated n-grams
-rules out nearly all documents. The others are split into groups that share a
-rare n-gram, and each group is searched by T-occurrence: short inverted lists
-are merged, long ones only probed for documents that can still reach the overlap.
+n-grams are unique in the corpus has no partner; counting the repeated ones
+rules out nearly all documents. The others are split into groups by parts of
+their sets that are equal, and each group is searched by T-occurrence: short
+inverted lists are merged, long ones only probed for documents that can still
+reach the overlap.
 """
 
 from __future__ import annotations
@@ -17,12 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrearscope.llm.components import connected
+from arrearscope.llm.overlaps import may_link, set_digests, with_partners
 from arrearscope.llm.passages import LAST, numbered
 from arrearscope.llm.storage import documents, join_salted, written
-from arrearscope.llm.windows import Words, chunks, common, mix, repeat_sketch, repeated, run_hashes, tidy
+from arrearscope.llm.windows import Words, chunks, run_hashes, tidy
 
 #: Documents of one group that a task compares at once; larger groups are compared in pairs of blocks.
 BLOCK = 4096
+#: Larger groups are looked at more closely before their documents are compared.
+LARGE = 500
 
 
 def shingle_sets(part: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -134,55 +138,31 @@ def group_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", s
     """
     texts = numbered(docs, doc_id, text)
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sketch = repeat_sketch(texts, lambda part: shingle_sets(part, size)[1])
+    rows, common = with_partners(texts, lambda part: shingle_sets(part, size), percent, tasks)
+    copies = written(rows.where("digest is not null").groupBy("digest").agg(
+        F.min("_id").alias("rep"), F.count("*").alias("_n")), "equal-sets")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Set sizes; a digest for sets that may have partners, and the set once per chunk."""
         for ids, _, part in chunks(batches):
             doc, hashes = shingle_sets(part, size)
-            maybe = repeated(sketch.value, hashes)
-            counts = np.bincount(doc, minlength=len(part))
-            able = (100 * np.bincount(doc[maybe], minlength=len(part)) >= percent * counts) & (counts > 0)
-            ends = np.r_[0, np.cumsum(counts)]
-            digests, bodies, seen = [], [], set()
-            for i in range(len(part)):
-                own = slice(ends[i], ends[i + 1])
-                digest = body = None
-                if able[i]:
-                    # Two independent sums tell sets apart by 128 bits.
-                    digest = np.array([hashes[own].sum(), mix(hashes[own] + np.uint64(1)).sum()]).tobytes()
-                    if digest not in seen:
-                        seen.add(digest)
-                        body = hashes[own][maybe[own]].tobytes()
-                digests.append(digest)
-                bodies.append(body)
+            ends = np.r_[0, np.cumsum(np.bincount(doc, minlength=len(part)))]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids), pa.array(counts.astype(np.int64)), pa.array(digests, pa.binary()),
-                 pa.array(bodies, pa.binary())], ["_id", "n_shingles", "digest", "body"])
-
-    rows = written(texts.mapInArrow(tidy(sets), "_id long, n_shingles long, digest binary, body binary"), "shingle-sets")
-    classes = written(rows.where("digest is not null").groupBy("digest").agg(
-        F.min("_id").alias("rep"), F.count("*").alias("_n"), F.first("n_shingles").alias("n_shingles"),
-        F.first("body", ignorenulls=True).alias("body")), "shingle-classes")
-
-    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The n-grams of which two similar sets share at least one, rarest first."""
-        for batch in batches:
-            found, owners = [], []
-            for rep, n, body in zip(*(c.to_pylist() for c in batch.columns)):
-                hashes = np.frombuffer(body, np.uint64)
-                hashes = hashes[np.lexsort((hashes, common(sketch.value, hashes)))]
-                prefix = n - -(-percent * n // 100) + 1 - (n - len(hashes))
-                found.append(hashes[:max(0, prefix)])
-                owners.append(np.full(len(found[-1]), rep))
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)),
-                                                  pa.array(np.concatenate(owners).astype(np.int64))], ["gram", "rep"])
-
-    shared = classes.select("rep", "n_shingles", "body").mapInArrow(tidy(rare), "gram long, rep long")
-    least = shared.groupBy("gram").agg(F.min("rep").alias("a"), F.max("rep").alias("_most")).where("a < _most")
-    groups = written(connected(shared.join(least, "gram").select("a", F.col("rep").alias("b"))), "shingle-groups")
-    sketch.destroy()  # all that was read off it is written
+                [pa.array(ids), pa.array(set_digests(hashes, ends), pa.binary()),
+                 pa.array([hashes[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary())],
+                ["rep", "digest", "body"])
+
+    # One text of each class is read again; ids may repeat, so the digest tells which.
+    chosen = written(copies.select(F.col("rep").alias("_id")).distinct(), "chosen-texts")
+    classes = written(texts.join(chosen, "_id", "left_semi").mapInArrow(
+        tidy(sets), "rep long, digest binary, body binary").join(
+        copies.select("rep", "digest"), ["rep", "digest"], "left_semi").dropDuplicates(["rep", "digest"]).select(
+        "rep", (F.length("body") / 8).cast("long").alias("n_shingles"), "body"), "shingle-classes")
+    groups = written(connected(may_link(classes, percent, common, tasks)), "shingle-groups")
+    # Chance meetings chain unlike documents together; stricter signatures part them again.
+    large = written(groups.groupBy("root").count().where(F.col("count") > LARGE).select("root"), "large-groups")
+    again = classes.join(groups.join(large, "root").select(F.col("node").alias("rep")), "rep", "left_semi")
+    groups = written(groups.join(large, "root", "left_anti").select("node", "root").unionByName(
+        connected(may_link(again, percent, common, tasks, spare=1))), "shingle-groups")
 
     # Groups above BLOCK documents meet block by block, each pair of blocks in a task of its own.
     blocks = groups.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("_blocks"))
@@ -206,7 +186,7 @@ def group_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", s
             yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(least[root])], ["a", "b"])
 
     links = compared.repartition(tasks, "task").mapInArrow(tidy(link), "a long, b long")
-    merged = classes.select("digest", "rep", "_n").join(
+    merged = copies.join(
         connected(links), F.col("rep") == F.col("node"), "left").where("_n > 1 or root is not null").select(
         "digest", F.coalesce("root", "rep").alias("root"))
 

@@ -23,8 +23,6 @@ CHUNK = 4 << 20
 #: A sketch has 2**BITS cells unless told otherwise, in slices of 2**SLICE that are summed
 #: apart. Its size is fixed: on a larger corpus it lets more through, and loses nothing.
 BITS, SLICE = 28, 23
-#: More counts than this, by chunk, make a hash common; kept for COARSE cells together.
-COMMON, COARSE = 20, 8
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -114,34 +112,27 @@ def tidy(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
 class Sketch:
-    """Bits of the cells that two or more hashes fall into, and of common ones.
+    """Bits of the cells that two or more hashes fall into.
 
     They travel compressed and are unpacked where they are first looked at, so
     the driver never holds them unpacked.
     """
 
-    def __init__(self, size: int, slices: list[tuple[int, bytes, bytes]]):
+    def __init__(self, size: int, slices: list[tuple[int, bytes]]):
         self.size = size
         self._slices = sorted(slices)
 
     @cached_property
     def repeated(self) -> np.ndarray:
-        return self._unpacked(1, 1)
-
-    @cached_property
-    def common(self) -> np.ndarray:
-        return self._unpacked(2, COARSE)
-
-    def _unpacked(self, part: int, cells_a_bit: int) -> np.ndarray:
-        bits = np.zeros((1 << self.size - SLICE, (1 << SLICE - 3) // cells_a_bit), np.uint8)
-        for found in self._slices:
-            bits[found[0]] = np.frombuffer(zlib.decompress(found[part]), np.uint8)
+        bits = np.zeros((1 << self.size - SLICE, 1 << SLICE - 3), np.uint8)
+        for number, found in self._slices:
+            bits[number] = np.frombuffer(zlib.decompress(found), np.uint8)
         return bits.reshape(-1)
 
 
 def repeat_sketch(texts: DataFrame, hashes: Callable[[list[bytes]], np.ndarray], size: int = BITS,
                   chunk: int = CHUNK) -> Broadcast:
-    """Bits of the cells that two or more of all the texts' hashes fall into, and of common ones.
+    """Bits of the cells that two or more of all the texts' hashes fall into.
 
     `texts` has the columns of `chunks`. Each task counts its own windows, the
     counts are summed slice by slice, and only the finished bits, 2**size of
@@ -167,15 +158,13 @@ def repeat_sketch(texts: DataFrame, hashes: Callable[[list[bytes]], np.ndarray],
                 total = totals.setdefault(number, np.zeros(1 << SLICE, np.uint8))
                 twice = np.r_[False, cells[1:] == cells[:-1]][:len(cells)]
                 for new in (cells[~twice], cells[twice]):
-                    total[new] = np.minimum(total[new], COMMON) + 1
+                    total[new] = np.minimum(total[new], 1) + 1
         for number, total in totals.items():
-            bits = [zlib.compress(np.packbits(x, bitorder="little"), 1)
-                    for x in (total > 1, total.reshape(-1, COARSE).max(1) > COMMON)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([number], pa.int32()), *(pa.array([b]) for b in bits)], ["slice", "repeated", "common"])
+            bits = zlib.compress(np.packbits(total > 1, bitorder="little"), 1)
+            yield pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([bits])], ["slice", "repeated"])
 
     parts = written(texts.mapInArrow(tidy(count), "slice int, width int, gaps binary").repartition("slice").mapInArrow(
-        tidy(add), "slice int, repeated binary, common binary"), "repeat-sketch")
+        tidy(add), "slice int, repeated binary"), "repeat-sketch")
     return texts.sparkSession.sparkContext.broadcast(Sketch(size, [tuple(row) for row in parts.collect()]))
 
 
@@ -190,8 +179,3 @@ def _cells(sketch: Sketch, hashes: np.ndarray) -> np.ndarray:
 def repeated(sketch: Sketch, hashes: np.ndarray) -> np.ndarray:
     """Which hashes may repeat; false only for those that surely do not."""
     return _bit(sketch.repeated, _cells(sketch, hashes))
-
-
-def common(sketch: Sketch, hashes: np.ndarray) -> np.ndarray:
-    """Which hashes seem to occur all over the corpus; a hint for ordering them."""
-    return _bit(sketch.common, _cells(sketch, hashes) // np.uint64(COARSE))

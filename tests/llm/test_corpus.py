@@ -22,6 +22,7 @@ from arrearscope.llm.exact import mark_copies
 from arrearscope.llm.licences import RULES, find_licences
 from arrearscope.llm.mixing import mix_sources, take_mix
 from arrearscope.llm.outliers import reject_outliers, text_statistics
+from arrearscope.llm.overlaps import CUT, signatures
 from arrearscope.llm.packing import TextEncoder, pack_documents, pack_lengths
 from arrearscope.llm.pages import extract_text, page_lines, shared_lines
 from arrearscope.llm.passages import remove_passages
@@ -130,6 +131,32 @@ def test_similar_documents(docs, rows):
     assert len(set(root.values())) < len(root)
 
 
+@pytest.mark.parametrize("spare, chance", [(0, 60), (1, 6)])
+def test_only_similar_sets_share_a_signature(spare, chance):
+    """Sets at the limit of similarity always do; those that share some n-grams, common ones included, do not."""
+    pick = np.random.default_rng(3)
+    often = pick.integers(0, 1 << 64, 400, np.uint64)
+    common = [np.sort(often[:n] >> np.uint64(CUT)) for n in (400, 100)]
+    for size in [*range(1, 40), 100, 700, 3000] * 5:
+        for usual in (0, size // 10, size // 2, size):
+            own = np.r_[pick.permutation(often)[:usual], pick.integers(0, 1 << 64, max(0, size - usual), np.uint64)]
+            own = pick.permutation(own)
+            same = -(-75 * len(own) // 100)
+            replaced = int(pick.integers(0, (len(own) - same) // 2 + 1))
+            while 100 * (len(own) - replaced) < 75 * (len(own) + replaced):
+                replaced -= 1
+            near = np.r_[own[replaced:], pick.integers(0, 1 << 64, replaced, np.uint64)]
+            for other in (own[:same], near):
+                assert np.intersect1d(*(signatures(x, 75, common, spare) for x in (own, other))).size
+
+    texts = [np.r_[often[:20], pick.integers(0, 1 << 64, 600, np.uint64)] for _ in range(60)]
+    for a, b in zip(texts, texts[1:]):
+        b[20:26] = a[30:36]
+    found = [signatures(t, 75, common, spare) for t in texts]
+    met = sum(np.intersect1d(a, b).size > 0 for i, a in enumerate(found) for b in found[:i])
+    assert met <= chance
+
+
 def test_text_statistics_and_outliers(spark, docs, rows):
     found = by_id(text_statistics(docs), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     for doc, text, *_ in rows:
