@@ -20,13 +20,13 @@ from pyspark.sql import functions as F
 from arrearscope.llm.passages import FOUND, LAST, PACKED, later_copies, numbered, packed, per_document
 from arrearscope.llm.storage import documents, numbered_rows
 from arrearscope.llm.suffixes import equal_windows, packed_symbols, suffix_order
-from arrearscope.llm.windows import _BYTES, chunks, repeat_sketch, repeated, run_hashes, tidy
+from arrearscope.llm.windows import _BYTES, SLICE, chunks, repeat_sketch, repeated, run_hashes, tidy
 
 #: Bytes of an anchor.
 ANCHOR = 16
 #: Distances from stretch to anchor that one piece spans; fewer make longer cores, but more pieces.
 SPAN = 18
-#: Binary logarithm of the sketch's cells. Pieces that share a cell by chance are sorted for nothing.
+#: Binary logarithm of the sketch's cells, at most. Pieces that share a cell by chance are sorted for nothing.
 CELLS = 30
 #: Text handled at once, in bytes: each takes some hundred bytes of memory.
 CHUNK = 1 << 20
@@ -138,9 +138,15 @@ def _repeats(ids: np.ndarray, rows: np.ndarray, starts: np.ndarray, counts: np.n
     return rows[of], _ranges(starts[of] + left - begins[of], starts[of] + right - begins[of])
 
 
+def sketch_cells(size: int) -> int:
+    """Binary logarithm of the sketch's cells for `size` bytes of text: two a byte or more, up to the limit."""
+    return min(CELLS, max(SLICE, (2 * size).bit_length()))
+
+
 def _seen_before(texts: DataFrame, size: int, tasks: int) -> DataFrame:
     """Per document, ranges of stretches that also start in a document with a smaller id."""
-    sketch = repeat_sketch(texts, lambda part: Pieces(part, size).hash, CELLS, 2 * CHUNK)
+    total = texts.agg(F.sum(F.octet_length("_text"))).first()[0] or 0
+    sketch = repeat_sketch(texts, lambda part: Pieces(part, size).hash, sketch_cells(total), 2 * CHUNK)
     shards = tasks * SHARDS
     schema = "shard int, starts binary, rows binary, runs binary, ids binary, counts binary, data binary"
 

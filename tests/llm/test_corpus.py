@@ -27,7 +27,7 @@ from arrearscope.llm.packing import TextEncoder, pack_documents, pack_lengths
 from arrearscope.llm.pages import extract_text, page_lines, shared_lines
 from arrearscope.llm.passages import remove_passages
 from arrearscope.llm.similar import group_similar
-from arrearscope.llm.substrings import remove_substrings
+from arrearscope.llm.substrings import CELLS, remove_substrings, sketch_cells
 from arrearscope.llm.token_counts import count_tokens
 
 SPACE = re.compile(r"[\x20\x09-\x0D]+")
@@ -95,6 +95,12 @@ def test_passages_of_documents_that_share_an_id(spark):
         assert kept == sorted([shared, other, "short", other])
 
 
+def test_small_tables_have_small_sketches():
+    """Every worker holds the sketch, so a small table must not take the memory of a large one."""
+    assert 1 << sketch_cells(50_000_000) <= 1 << 27
+    assert [sketch_cells(n) for n in (0, 10**9, 10**12)] == [23, CELLS, CELLS]
+
+
 def test_suffix_order_with_and_without_disk(monkeypatch):
     pick = np.random.default_rng(3)
     for held in (suffixes.HELD, 20):
