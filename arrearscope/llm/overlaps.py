@@ -24,6 +24,8 @@ CUT = 28
 LEAST, SHARES = (20, 200), (100_000, 3000)
 #: Classes whose signatures a task makes at once.
 AT_ONCE = 500
+#: Columns of `_sliced`.
+MARKED = "slice int, marks binary, owners binary"
 
 _LOW = np.uint64(0xFFFFFFFF)
 _LAST = np.uint64((1 << 64) - 1)
@@ -52,6 +54,20 @@ def set_digests(hashes: np.ndarray, ends: np.ndarray) -> list[bytes]:
     return [row.tobytes() for row in both]
 
 
+def _edges(tasks: int) -> np.ndarray:
+    """Bounds of equal ranges of hashes without their low bits, one for each task."""
+    return np.arange(tasks + 1, dtype=np.uint64) * np.uint64(1 << 64 - CUT) // np.uint64(tasks)
+
+
+def _by_range(doc: np.ndarray, hashes: np.ndarray, edges: np.ndarray) -> list[tuple[int, bytes, bytes]]:
+    """Range by range, the hashes without their low bits and the texts they are in."""
+    order = np.argsort(hashes)
+    cells, doc = hashes[order] >> np.uint64(CUT), doc[order].astype("<u4")
+    cuts = np.searchsorted(cells, edges)
+    return [(i, _packed(np.diff(cells[a:b], prepend=edges[i])), _packed(doc[a:b]))
+            for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+
+
 def with_partners(texts: DataFrame, sets: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], percent: int,
                   tasks: int) -> tuple[DataFrame, list[np.ndarray]]:
     """Set size of every text, and a digest of its set if `percent` of it also occurs in other texts.
@@ -60,7 +76,7 @@ def with_partners(texts: DataFrame, sets: Callable[[list[bytes]], tuple[np.ndarr
     common hashes by each measure, without their low bits and in order. Each task counts one
     range of hashes and answers with the number of repeated ones per text.
     """
-    edges = np.arange(tasks + 1, dtype=np.uint64) * np.uint64(1 << 64 - CUT) // np.uint64(tasks)
+    edges = _edges(tasks)
     kinds = {"slice": pa.int32(), "chunk": pa.int64(), "texts": pa.int64(), "first": pa.binary(),
              "second": pa.binary(), "third": pa.binary()}
     schema = "slice int, chunk long, texts long, first binary, second binary, third binary"
@@ -75,12 +91,8 @@ def with_partners(texts: DataFrame, sets: Callable[[list[bytes]], tuple[np.ndarr
             doc, hashes = sets(part)
             sizes = np.bincount(doc, minlength=len(part))
             digests = b"".join(set_digests(hashes, np.r_[0, np.cumsum(sizes)]))
-            order = np.argsort(hashes)
-            cells, doc = hashes[order] >> np.uint64(CUT), doc[order].astype("<u4")
-            cuts = np.searchsorted(cells, edges)
             yield rows([(-1, number, len(part), ids.tobytes(), sizes.astype("<i8").tobytes(), digests)] + [
-                (i, number, len(part), _packed(np.diff(cells[a:b], prepend=edges[i])), _packed(doc[a:b]), None)
-                for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a])
+                (i, number, len(part), cells, docs, None) for i, cells, docs in _by_range(doc, hashes, edges)])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Repeated hashes per text of each chunk; the range's common hashes under chunk -1."""
@@ -198,27 +210,21 @@ def signatures(hashes: np.ndarray, percent: int, common: list[np.ndarray], spare
     return np.concatenate(found)
 
 
-def may_link(classes: DataFrame, percent: int, common: list[np.ndarray], tasks: int, spare: int = 0) -> DataFrame:
-    """(a, b): links that connect all sets of `classes` (rep, body) that may be similar, by their `signatures`."""
-    known = classes.sparkSession.sparkContext.broadcast(common)
+def _sliced(values: np.ndarray, owner: np.ndarray, tasks: int) -> pa.RecordBatch:
+    """Values and the sets they belong to, dealt by value over all tasks."""
+    order = np.argsort(values)
+    values, owner = values[order], owner[order]
+    cuts = np.searchsorted(values >> np.uint64(32), (np.arange(tasks + 1, dtype=np.uint64) << np.uint64(32))
+                           // np.uint64(tasks))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(range(tasks), pa.int32()),
+         pa.array([values[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
+         pa.array([_packed(owner[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary())],
+        ["slice", "marks", "owners"])
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, len(whole), AT_ONCE):
-                reps, bodies = (c.to_pylist() for c in whole.slice(at, AT_ONCE).columns)
-                signed = [signatures(np.frombuffer(b, np.uint64), percent, known.value, spare) for b in bodies]
-                owner = np.repeat(np.array(reps, np.int64), [len(s) for s in signed])
-                values = np.concatenate(signed)
-                order = np.argsort(values)
-                values, owner = values[order], owner[order]
-                cuts = np.searchsorted(values >> np.uint64(32), (np.arange(tasks + 1, dtype=np.uint64) << np.uint64(32))
-                                       // np.uint64(tasks))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(range(tasks), pa.int32()),
-                     pa.array([values[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
-                     pa.array([_packed(owner[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary())],
-                    ["slice", "marks", "owners"])
 
+def _links(marked: DataFrame, tasks: int) -> DataFrame:
+    """(a, b): links that connect all sets with a value in common; `marked` holds batches of `_sliced`."""
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The smallest set of each signature, with every other one, packed by the latter."""
         now, held = None, []
@@ -256,6 +262,129 @@ def may_link(classes: DataFrame, percent: int, common: list[np.ndarray], tasks:
             links = np.r_[np.stack([least, b], 1)[new], np.unique(np.stack([least, a], 1)[least < a], axis=0)]
             yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["a", "b"])
 
-    return classes.select("rep", "body").mapInArrow(tidy(deal), "slice int, marks binary, owners binary").repartition(
-        tasks, "slice").sortWithinPartitions("slice").mapInArrow(tidy(meet), "bucket int, pairs binary").repartition(
-        tasks, "bucket").mapInArrow(tidy(thin), "a long, b long")
+    return marked.repartition(tasks, "slice").sortWithinPartitions("slice").mapInArrow(
+        tidy(meet), "bucket int, pairs binary").repartition(tasks, "bucket").mapInArrow(tidy(thin), "a long, b long")
+
+
+def may_link(classes: DataFrame, percent: int, common: list[np.ndarray], tasks: int, spare: int = 0) -> DataFrame:
+    """(a, b): links that connect all sets of `classes` (rep, body) that may be similar, by their `signatures`."""
+    known = classes.sparkSession.sparkContext.broadcast(common)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, len(whole), AT_ONCE):
+                reps, bodies = (c.to_pylist() for c in whole.slice(at, AT_ONCE).columns)
+                signed = [signatures(np.frombuffer(b, np.uint64), percent, known.value, spare) for b in bodies]
+                yield _sliced(np.concatenate(signed), np.repeat(np.array(reps, np.int64), [len(s) for s in signed]),
+                              tasks)
+
+    return _links(classes.select("rep", "body").mapInArrow(tidy(deal), MARKED), tasks)
+
+
+def rarest(doc: np.ndarray, cells: np.ndarray, often: np.ndarray, sizes: np.ndarray, percent: int
+           ) -> tuple[np.ndarray, np.ndarray]:
+    """(doc, value): two sets with a Jaccard similarity of `percent` share at least one value.
+
+    `cells` are the hashes of each set that other sets have too, `often` in how many
+    sets each is, and `sizes` count the others as well. If all sets are put in one
+    order, the first hashes of two similar ones cannot all differ; with the rarest
+    first, sets that merely share a passage or usual words hardly ever meet.
+    """
+    order = np.lexsort((cells, often, doc))
+    doc, cells = doc[order], cells[order]
+    counts = np.bincount(doc, minlength=len(sizes))
+    # Hashes that no other set has come first.
+    place = np.arange(len(doc)) - (np.cumsum(counts) - counts)[doc] + (sizes - counts)[doc]
+    bounds = np.array(BOUNDS)
+    own = np.searchsorted(bounds, sizes, side="right") - 1
+    last = np.searchsorted(bounds, sizes * 100 // percent, side="right") - 1
+    found = []
+    # The larger set of a pair decides the size class in which the two meet.
+    for more in range(int((last - own).max(initial=-1)) + 1):
+        kind = np.minimum(own + more, last)
+        other = bounds[kind] if more else -(-percent * sizes // 100)
+        shared = -(-percent * (sizes + other) // (100 + percent))
+        first = (place <= (sizes - shared)[doc]) & (own + more <= last)[doc]
+        found.append((doc[first], mix(cells[first] << np.uint64(CUT) | kind[doc[first]].astype(np.uint64))))
+    return tuple(np.concatenate(column) for column in zip(*found)) if found else (doc, cells)
+
+
+def share_rare(classes: DataFrame, percent: int, tasks: int) -> DataFrame:
+    """(a, b): links that connect all sets of `classes` (rep, body) that may be similar, by their `rarest` hashes.
+
+    Each task counts one range of hashes, and answers with those that several sets have.
+    """
+    edges = _edges(tasks)
+    names = ["slice", "chunk", "first", "second", "third"]
+    schema = "slice int, chunk long, first binary, second binary, third binary"
+
+    def rows(found: list[tuple]) -> pa.RecordBatch:
+        kinds = (pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*found), kinds)], names)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Per chunk: its sets' names and sizes (slice -1), and its hashes, range by range."""
+        number = TaskContext.get().partitionId() << 32
+        for whole in batches:
+            for at in range(0, len(whole), AT_ONCE):
+                reps, bodies = (c.to_pylist() for c in whole.slice(at, AT_ONCE).columns)
+                sizes = np.array([len(b) // 8 for b in bodies], np.int64)
+                doc, hashes = np.repeat(np.arange(len(sizes)), sizes), np.frombuffer(b"".join(bodies), np.uint64)
+                yield rows([(-1, number, np.array(reps, np.int64).tobytes(), sizes.tobytes(), None)] + [
+                    (i, number, cells, docs, None) for i, cells, docs in _by_range(doc, hashes, edges)])
+                number += 1
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The hashes of each chunk that several sets have, and how many have them."""
+        now, held = None, []
+
+        def finish() -> Iterator[pa.RecordBatch]:
+            _, at, often = np.unique(np.concatenate([h[1] for h in held]), return_inverse=True, return_counts=True)
+            often = often[at].astype("<u4")
+            for (number, cells, doc), own in zip(held, np.split(often, np.cumsum([len(h[1]) for h in held])[:-1])):
+                more = own > 1
+                yield rows([(now, number, _packed(np.diff(cells[more], prepend=edges[now])), _packed(doc[more]),
+                             _packed(own[more]))])
+            held.clear()
+
+        for batch in batches:
+            for part, number, *data in zip(*(c.to_pylist() for c in batch.columns)):
+                if part < 0:
+                    yield rows([(part, number, *data)])
+                    continue
+                if part != now and held:
+                    yield from finish()
+                now = part
+                held.append((number, np.cumsum(_unpacked(data[0], "<u8"), dtype=np.uint64) + edges[now],
+                             _unpacked(data[1], "<u4")))
+        if held:
+            yield from finish()
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """All answers about a chunk together; its names and sizes come first."""
+        facts, held = None, []
+
+        def finish() -> pa.RecordBatch:
+            reps, sizes = (np.frombuffer(f, np.int64) for f in facts)
+            cells, doc, often = (np.concatenate(c) for c in zip(*held)) if held else (np.zeros(0, np.uint64),) * 3
+            held.clear()
+            doc, values = rarest(doc.astype(np.int64), cells, often, sizes, percent)
+            return _sliced(values, reps[doc], tasks)
+
+        for batch in batches:
+            for part, _, *data in zip(*(c.to_pylist() for c in batch.columns)):
+                if part >= 0:
+                    held.append((np.cumsum(_unpacked(data[0], "<u8"), dtype=np.uint64) + edges[part],
+                                 _unpacked(data[1], "<u4"), _unpacked(data[2], "<u4")))
+                    continue
+                if facts:
+                    yield finish()
+                facts = data[:2]
+        if facts:
+            yield finish()
+
+    # Names and sizes are spread by their chunk's number, not sent to one task.
+    return _links(classes.select("rep", "body").mapInArrow(tidy(deal), schema).withColumn(
+        "_to", F.expr("if(slice < 0, -1 - chunk, slice)")).repartition(tasks, "_to").sortWithinPartitions(
+        "slice").drop("_to").mapInArrow(tidy(count), schema).repartition(tasks, "chunk").sortWithinPartitions(
+        "chunk", "slice").mapInArrow(tidy(choose), MARKED), tasks)

@@ -2,8 +2,8 @@
 
 Two similar documents share most of their n-grams, so a document most of whose
 n-grams are unique in the corpus has no partner; counting the repeated ones
-rules out nearly all documents. The others are split into groups by parts of
-their sets that are equal, and each group is searched by T-occurrence: short
+rules out nearly all documents. The others are split into groups by the rarest
+n-grams that they share, and each group is searched by T-occurrence: short
 inverted lists are merged, long ones only probed for documents that can still
 reach the overlap.
 """
@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrearscope.llm.components import connected
-from arrearscope.llm.overlaps import may_link, set_digests, with_partners
+from arrearscope.llm.overlaps import may_link, set_digests, share_rare, with_partners
 from arrearscope.llm.passages import LAST, numbered
-from arrearscope.llm.storage import documents, join_salted, written
+from arrearscope.llm.storage import documents, join_salted, sent_if_few, written
 from arrearscope.llm.windows import Words, chunks, run_hashes, tidy
 
 #: Documents of one group that a task compares at once; larger groups are compared in pairs of blocks.
@@ -152,15 +152,16 @@ def group_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", s
                 ["rep", "digest", "body"])
 
     # One text of each class is read again; ids may repeat, so the digest tells which.
-    chosen = written(copies.select(F.col("rep").alias("_id")).distinct(), "chosen-texts")
+    chosen = sent_if_few(copies.select(F.col("rep").alias("_id")).distinct(), "chosen-texts")
     classes = written(texts.join(chosen, "_id", "left_semi").mapInArrow(
         tidy(sets), "rep long, digest binary, body binary").join(
         copies.select("rep", "digest"), ["rep", "digest"], "left_semi").dropDuplicates(["rep", "digest"]).select(
         "rep", (F.length("body") / 8).cast("long").alias("n_shingles"), "body"), "shingle-classes")
-    groups = written(connected(may_link(classes, percent, common, tasks)), "shingle-groups")
-    # Chance meetings chain unlike documents together; stricter signatures part them again.
+    groups = written(connected(share_rare(classes, percent, tasks)), "shingle-groups")
+    # Chance meetings may chain unlike documents together; strict signatures part them again.
     large = written(groups.groupBy("root").count().where(F.col("count") > LARGE).select("root"), "large-groups")
-    again = classes.join(groups.join(large, "root").select(F.col("node").alias("rep")), "rep", "left_semi")
+    again = classes.join(sent_if_few(groups.join(large, "root").select(F.col("node").alias("rep")), "large-groups"),
+                         "rep", "left_semi")
     groups = written(groups.join(large, "root", "left_anti").select("node", "root").unionByName(
         connected(may_link(again, percent, common, tasks, spare=1))), "shingle-groups")
 
@@ -169,8 +170,9 @@ def group_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", s
     dealt = groups.join(blocks, "root").withColumn("_own", F.pmod(F.xxhash64("node"), F.col("_blocks")).cast("int"))
     meets = F.transform(F.sequence(F.lit(0), F.col("_blocks") - 1), lambda other: F.struct(
         F.least("_own", other).alias("i"), F.greatest("_own", other).alias("j")))
-    compared = dealt.select(F.col("node").alias("rep"), F.explode(meets).alias("_pair"), "root").select(
-        "rep", F.xxhash64("root", "_pair").alias("task")).join(classes.select("rep", "n_shingles", "body"), "rep")
+    tasks_of = sent_if_few(dealt.select(F.col("node").alias("rep"), F.explode(meets).alias("_pair"), "root").select(
+        "rep", F.xxhash64("root", "_pair").alias("task")), "comparisons")
+    compared = classes.join(tasks_of, "rep")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         members: dict[int, tuple[np.ndarray, int]] = {}

@@ -9,6 +9,8 @@ from arrearscope.session import run_folder
 
 # White space that separates words: blank, tab, line feed, vertical tab, form feed, carriage return.
 SPACE = "[\\x20\\x09-\\x0D]"
+#: Rows of keys that are sent to all executors; with more, the rows they are joined to are moved.
+FEW = 2_000_000
 
 
 def written(df: DataFrame, purpose: str) -> DataFrame:
@@ -22,6 +24,16 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sent_if_few(keys: DataFrame, purpose: str) -> DataFrame:
+    """`keys` (a few short columns), written, and sent to the rows they are joined to unless they are many.
+
+    A join then leaves whole texts and sets where they are. Spark's own limit for
+    that is in bytes and low, so it would move all texts for a list of row numbers.
+    """
+    keys = written(keys, purpose)
+    return F.broadcast(keys) if keys.count() <= FEW else keys
+
+
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """The corpus below `base_dir`: doc_id, text, lang, source and what else it has."""
     return spark.read.parquet(f"{base_dir}/documents.parquet")

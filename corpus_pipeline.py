@@ -12,16 +12,15 @@ from arrearscope.llm.mixing import take_mix
 from arrearscope.llm.outliers import reject_outliers
 from arrearscope.llm.packing import pack_documents
 from arrearscope.llm.similar import group_similar
-from arrearscope.llm.storage import documents, numbered_rows, written
+from arrearscope.llm.storage import documents, numbered_rows, sent_if_few, written
 
 
 def _without(numbered: DataFrame, dropped: DataFrame) -> DataFrame:
     """`numbered` without the rows of `dropped`, and without the numbers.
 
-    The row numbers are written first: Spark then knows their size, and sends them
-    to the documents where they are few, instead of moving all texts.
+    The row numbers are sent to the documents, instead of moving all texts.
     """
-    return numbered.join(written(dropped.select("_number"), "dropped-rows"), "_number", "left_anti").drop("_number")
+    return numbered.join(sent_if_few(dropped.select("_number"), "dropped-rows"), "_number", "left_anti").drop("_number")
 
 
 def quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

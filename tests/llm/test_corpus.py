@@ -18,11 +18,12 @@ import pytest
 
 import corpus_pipeline
 from arrearscope.llm import suffixes
+from arrearscope.llm.components import connected
 from arrearscope.llm.exact import mark_copies
 from arrearscope.llm.licences import RULES, find_licences
 from arrearscope.llm.mixing import mix_sources, take_mix
 from arrearscope.llm.outliers import reject_outliers, text_statistics
-from arrearscope.llm.overlaps import CUT, signatures
+from arrearscope.llm.overlaps import CUT, share_rare, signatures
 from arrearscope.llm.packing import TextEncoder, pack_documents, pack_lengths
 from arrearscope.llm.pages import extract_text, page_lines, shared_lines
 from arrearscope.llm.passages import remove_passages
@@ -163,6 +164,41 @@ def test_only_similar_sets_share_a_signature(spare, chance):
     assert met <= chance
 
 
+def test_a_common_passage_makes_no_group(spark):
+    """Pairs at the limit of similarity are found, and not chained together by what all of them share."""
+    pick = np.random.default_rng(8)
+    passage, usual = pick.integers(0, 1 << 64, 20, np.uint64), pick.integers(0, 1 << 64, 200, np.uint64)
+    sets = []
+    for size in [*range(1, 12), *range(12, 300, 3)]:
+        own = pick.integers(0, 1 << 64, size, np.uint64)
+        if size > 30:
+            own = np.r_[own, passage, pick.permutation(usual)[:size // 10]]
+        own = pick.permutation(own)
+        replaced = len(own) // 7
+        near = np.r_[own[replaced:], pick.integers(0, 1 << 64, replaced, np.uint64)]
+        assert 100 * (len(own) - replaced) >= 75 * (len(own) + replaced)
+        sets += [own, near if size % 2 else own[:-(-75 * len(own) // 100)]]
+    classes = spark.createDataFrame([(i, bytearray(s.tobytes())) for i, s in enumerate(sets)], "rep long, body binary")
+    root = {r.node: r.root for r in connected(share_rare(classes.repartition(3), 75, 4)).collect()}
+    for i in range(0, len(sets), 2):
+        if not np.array_equal(np.sort(sets[i]), np.sort(sets[i + 1])):
+            assert root[i] == root[i + 1] == i
+
+
+def test_texts_stay_in_place(spark):
+    """Dropped rows are sent to the texts, however low the size is up to which Spark does that by itself."""
+    docs = spark.createDataFrame([(i, f"{i} " + "rain falls on quiet hills " * 9, "en", "a", 1, "x") for i in range(9)],
+                                 SCHEMA)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for stage in (corpus_pipeline.quality, corpus_pipeline.exact_copies, corpus_pipeline.near_copies):
+            plan = stage(spark, docs, "")._jdf.queryExecution().sparkPlan().toString()
+            assert "BroadcastHashJoin [_number" in plan and "SortMergeJoin" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_text_statistics_and_outliers(spark, docs, rows):
     found = by_id(text_statistics(docs), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     for doc, text, *_ in rows:
